@@ -72,7 +72,7 @@ def reject_documents(docs: DataFrame) -> DataFrame:
     return parse_variant(docs).filter(~F.col("accepted")).select("source_path", "reason")
 
 
-def explode_measurements(docs: DataFrame) -> DataFrame:
+def explode_measurements(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``list`` entry of each accepted document, numbered from 0.
 
     Entries without ``dt`` are included; an absent or empty list gives no rows.
@@ -80,7 +80,7 @@ def explode_measurements(docs: DataFrame) -> DataFrame:
     """
     parsed = parse_variant(docs).filter("accepted")
     exploded = parsed.select(
-        "source_path",
+        "source_path", *carry,
         F.try_variant_get("meta", "$.ville", "string").alias("ville"),
         F.try_variant_get("meta", "$.pays", "string").alias("pays"),
         F.try_variant_get("meta", "$.lat", "double").alias("latitude"),
@@ -89,7 +89,7 @@ def explode_measurements(docs: DataFrame) -> DataFrame:
     )
     measures = [F.try_variant_get("e", f"$.components.{m}", "double").alias(m) for m in MEASURES]
     return exploded.select(
-        "source_path",
+        "source_path", *carry,
         F.col("pos").cast("int").alias("pos"),
         "ville", "pays", "latitude", "longitude",
         F.try_variant_get("e", "$.dt", "bigint").alias("dt"),
@@ -103,17 +103,17 @@ def filter_timed(entries: DataFrame) -> DataFrame:
     return entries.filter(F.col("dt").isNotNull())
 
 
-def flatten_measurements(timed: DataFrame) -> DataFrame:
+def flatten_measurements(timed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """The fourteen clean columns plus ``source_path`` and ``pos``, time as UTC text."""
     return timed.select(
-        "source_path", "pos", "ville", "pays", "latitude", "longitude",
+        "source_path", *carry, "pos", "ville", "pays", "latitude", "longitude",
         epoch_to_iso("dt").alias("timestamp_utc"), "aqi", *MEASURES,
     )
 
 
-def readings(docs: DataFrame) -> DataFrame:
+def readings(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Flat timed readings of every accepted document: parse, explode, filter, flatten."""
-    return flatten_measurements(filter_timed(explode_measurements(docs)))
+    return flatten_measurements(filter_timed(explode_measurements(docs, carry)), carry)
 
 
 def union_feeds(snapshots: DataFrame, history: DataFrame) -> DataFrame:
