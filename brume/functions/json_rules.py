@@ -21,7 +21,8 @@ def _present_null(x: str) -> str:
 
 
 def _is_object(x: str) -> str:
-    return f"startswith(schema_of_variant({x}), 'OBJECT')"
+    # Casting to an empty struct succeeds exactly for objects and reads no field.
+    return f"(try_variant_get({x}, '$', 'struct<>') IS NOT NULL)"
 
 
 def _is_number(x: str) -> str:
@@ -68,15 +69,43 @@ def _meta_types_bad(meta: str) -> str:
     return "NOT (" + " AND ".join(checks) + ")"
 
 
+# Per-entry verdicts, worst first: 1 null or not an object, 2 a timed entry's
+# main or components null or not an object, 3 a bad dt, 4 a mistyped value.
+_ENTRY_REASONS = {
+    1: "list entry is null or not an object",
+    2: "timed entry has null or non-object main or components",
+    3: "dt is not integer epoch seconds within years 1 to 9999",
+    4: "timed entry value has the wrong type",
+}
+
+
+def _entry_code(e: str) -> str:
+    main = f"variant_get({e}, '$.main')"
+    comps = f"variant_get({e}, '$.components')"
+    return f"""CASE
+      WHEN is_variant_null({e}) OR NOT {_is_object(e)} THEN 1
+      WHEN NOT {_timed(e)} THEN 0
+      WHEN {_container_bad(main)} OR {_container_bad(comps)} THEN 2
+      WHEN {_dt_bad(e)} THEN 3
+      WHEN {_entry_types_bad(e)} THEN 4
+      ELSE 0 END"""
+
+
+def entry_codes(entries: str = "entries") -> Column:
+    """One verdict code per list entry (0 when fine), in a single pass over the list."""
+    return F.expr(f"transform({entries}, e -> {_entry_code('e')})")
+
+
 def rejection_reason(body: str = "body", doc: str = "doc", meta: str = "meta",
-                     lst: str = "lst", entries: str = "entries") -> Column:
+                     lst: str = "lst", codes: str = "codes") -> Column:
     """Name of the first broken rule, or NULL for an accepted document.
 
     Expects columns: the raw ``body`` text, ``doc`` = try_parse_json(body),
-    ``meta`` and ``lst`` = the ``_meta`` and ``list`` variants, and ``entries`` =
-    ``list`` as array<variant> (NULL when it is not an array).
+    ``meta`` and ``lst`` = the ``_meta`` and ``list`` variants, and ``codes`` =
+    ``entry_codes`` of ``list`` as array<variant> (NULL when it is not an array).
     """
-    e = "e"
+    when_codes = "\n".join(
+        f"      WHEN array_contains({codes}, {k}) THEN '{v}'" for k, v in _ENTRY_REASONS.items() if k < 4)
     sql = f"""
     CASE
       WHEN {doc} IS NULL THEN 'not complete JSON text'
@@ -84,17 +113,10 @@ def rejection_reason(body: str = "body", doc: str = "doc", meta: str = "meta",
       WHEN {_present_null(meta)} THEN '_meta is null'
       WHEN {meta} IS NOT NULL AND NOT {_is_object(meta)} THEN '_meta is not an object'
       WHEN {_present_null(lst)} THEN 'list is null'
-      WHEN {lst} IS NOT NULL AND {entries} IS NULL THEN 'list is not an array'
-      WHEN exists({entries}, {e} -> is_variant_null({e}) OR NOT {_is_object(e)})
-        THEN 'list entry is null or not an object'
-      WHEN exists({entries}, {e} -> {_timed(e)} AND ({_container_bad(f"variant_get({e}, '$.main')")}
-                                                  OR {_container_bad(f"variant_get({e}, '$.components')")}))
-        THEN 'timed entry has null or non-object main or components'
-      WHEN exists({entries}, {e} -> {_timed(e)} AND {_dt_bad(e)})
-        THEN 'dt is not integer epoch seconds within years 1 to 9999'
+      WHEN {lst} IS NOT NULL AND {codes} IS NULL THEN 'list is not an array'
+{when_codes}
       WHEN {meta} IS NOT NULL AND {_meta_types_bad(meta)} THEN '_meta value has the wrong type'
-      WHEN exists({entries}, {e} -> {_timed(e)} AND {_entry_types_bad(e)})
-        THEN 'timed entry value has the wrong type'
+      WHEN array_contains({codes}, 4) THEN '{_ENTRY_REASONS[4]}'
     END
     """
     return F.expr(sql)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brume.functions.json_rules import rejection_reason
+from brume.functions.json_rules import entry_codes, rejection_reason
 from brume.functions.timefmt import epoch_to_iso
 from brume.schemas import CLEAN_COLUMNS, MEASURES
 
@@ -33,18 +33,38 @@ def latest_copies(raw: DataFrame) -> DataFrame:
     )
 
 
-def parse_variant(docs: DataFrame) -> DataFrame:
-    """Adds the parsed document and its ``_meta``, ``list`` and entries as variants."""
+def parse_copies(docs: DataFrame, keys: tuple[str, ...] = ("source_path",)) -> DataFrame:
+    """One parsed document per ``keys`` (the latest copy), with its verdict.
+
+    The JSON text is parsed inside the aggregation that picks the copy. The
+    optimizer treats parsing as cheap and would otherwise copy the parse into
+    every rule that reads the document; as an aggregate result it runs once.
+    """
+    pick = F.max(F.struct("landed_at", "body"))
+    agg = docs.groupBy(*keys).agg(pick.alias("_latest"), F.try_parse_json(pick.getField("body")).alias("doc"))
+    out = agg.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in ("landed_at", "body") if c not in keys],
+                     "doc")
     return (
-        docs.withColumn("doc", F.try_parse_json("body"))
-        .withColumn("meta", F.variant_get("doc", "$._meta", "variant"))
+        out.withColumn("meta", F.variant_get("doc", "$._meta", "variant"))
         .withColumn("lst", F.variant_get("doc", "$.list", "variant"))
         .withColumn("entries", F.try_variant_get("doc", "$.list", "array<variant>"))
+        .withColumn("codes", entry_codes("entries"))
         .withColumn("reason", rejection_reason())
         .withColumn("accepted", F.col("reason").isNull())
     )
 
 
+def parse_variant(docs: DataFrame) -> DataFrame:
+    """Parsed documents with their verdict, one per ``source_path`` (its latest copy).
+
+    Accepts landed copies ``(source_path, landed_at, body)``; without
+    ``landed_at`` every row must be a distinct path.
+    """
+    if "landed_at" not in docs.columns:
+        docs = docs.withColumn("landed_at", F.lit(None).cast("timestamp"))
+    return parse_copies(docs)
+
+
 def _meta_field(name: str, kind: str) -> Column:
     return F.when(F.col("accepted"), F.try_variant_get("meta", f"$.{name}", kind))
 
@@ -52,9 +72,13 @@ def _meta_field(name: str, kind: str) -> Column:
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Typed summary of each document and whether it is accepted whole.
 
-    Input: ``(source_path, body)``, one current copy per path.
+    Input: landed copies ``(source_path, [landed_at,] body)``; the latest copy of a path counts.
     """
-    parsed = parse_variant(docs)
+    return parsed_summary(parse_variant(docs))
+
+
+def parsed_summary(parsed: DataFrame) -> DataFrame:
+    """``parse_documents`` over documents already parsed by ``parse_variant``."""
     return parsed.select(
         "source_path",
         "accepted",
@@ -67,9 +91,20 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    """``(source_path, reason)`` of the rejected documents of a parsed frame.
+
+    Selected through a generator rather than a filter: a filter on the verdict
+    would be pushed below the projection that computes it and evaluate the
+    rules again inside the predicate.
+    """
+    one = F.array(F.struct(F.col("source_path").alias("source_path"), F.col("reason").alias("reason")))
+    return parsed.select(F.inline(F.when(~F.col("accepted"), one)))
+
+
 def reject_documents(docs: DataFrame) -> DataFrame:
     """``(source_path, reason)`` of every document set aside whole."""
-    return parse_variant(docs).filter(~F.col("accepted")).select("source_path", "reason")
+    return rejects_of(parse_variant(docs))
 
 
 def explode_measurements(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -78,14 +113,18 @@ def explode_measurements(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFr
     Entries without ``dt`` are included; an absent or empty list gives no rows.
     Values pass unchanged; a missing value, ``main`` or ``components`` is NULL.
     """
-    parsed = parse_variant(docs).filter("accepted")
+    return explode_parsed(parse_variant(docs), carry)
+
+
+def explode_parsed(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``explode_measurements`` over documents already parsed by ``parse_variant``."""
     exploded = parsed.select(
         "source_path", *carry,
         F.try_variant_get("meta", "$.ville", "string").alias("ville"),
         F.try_variant_get("meta", "$.pays", "string").alias("pays"),
         F.try_variant_get("meta", "$.lat", "double").alias("latitude"),
         F.try_variant_get("meta", "$.lon", "double").alias("longitude"),
-        F.posexplode("entries").alias("pos", "e"),
+        F.posexplode(F.when(F.col("accepted"), F.col("entries"))).alias("pos", "e"),
     )
     measures = [F.try_variant_get("e", f"$.components.{m}", "double").alias(m) for m in MEASURES]
     return exploded.select(
@@ -113,7 +152,12 @@ def flatten_measurements(timed: DataFrame, carry: tuple[str, ...] = ()) -> DataF
 
 def readings(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Flat timed readings of every accepted document: parse, explode, filter, flatten."""
-    return flatten_measurements(filter_timed(explode_measurements(docs, carry)), carry)
+    return readings_of(parse_variant(docs), carry)
+
+
+def readings_of(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``readings`` over documents already parsed by ``parse_variant``."""
+    return flatten_measurements(filter_timed(explode_parsed(parsed, carry)), carry)
 
 
 def union_feeds(snapshots: DataFrame, history: DataFrame) -> DataFrame:
@@ -146,7 +190,7 @@ def dedup_keep_last(flat: DataFrame, keys: tuple[str, ...] = ("ville", "timestam
 
 def clean_table(raw: DataFrame, keys: tuple[str, ...] = ("ville", "timestamp_utc")) -> DataFrame:
     """The clean table from landed document copies: one row per key."""
-    return dedup_keep_last(readings(latest_copies(raw)), keys=keys)
+    return dedup_keep_last(readings_of(parse_variant(raw)), keys=keys)
 
 
 def sort_chronological(clean: DataFrame) -> DataFrame:

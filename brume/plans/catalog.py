@@ -42,6 +42,10 @@ def _latest(spark: SparkSession, folder: str) -> DataFrame:
     return D.latest_copies(_scan_raw(spark, folder))
 
 
+def _parsed(spark: SparkSession, folder: str) -> DataFrame:
+    return D.parse_variant(_scan_raw(spark, folder))
+
+
 def _clean(spark: SparkSession, folder: str, keys=("ville", "timestamp_utc")) -> DataFrame:
     return D.clean_table(_scan_raw(spark, folder), keys=keys)
 
@@ -160,51 +164,51 @@ def land_history(spark: SparkSession, folder: str) -> DataFrame:
 def parse_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each current document, typed, accepted or rejected whole."""
     use_utc(spark)
-    return D.parse_documents(_latest(spark, folder))
+    return D.parsed_summary(_parsed(spark, folder))
 
 
 def reject_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents set aside whole, with the rule they break."""
     use_utc(spark)
-    return D.reject_documents(_latest(spark, folder))
+    return D.rejects_of(_parsed(spark, folder))
 
 
 def explode_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """One row per list entry of every accepted document."""
     use_utc(spark)
-    return D.explode_measurements(_latest(spark, folder))
+    return D.explode_parsed(_parsed(spark, folder))
 
 
 def filter_timed(spark: SparkSession, folder: str) -> DataFrame:
     """Entries that carry a time."""
     use_utc(spark)
-    return D.filter_timed(D.explode_measurements(_latest(spark, folder)))
+    return D.filter_timed(D.explode_parsed(_parsed(spark, folder)))
 
 
 def flatten_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """Timed entries on the clean columns, with path and position."""
     use_utc(spark)
-    return D.readings(_latest(spark, folder))
+    return D.readings_of(_parsed(spark, folder))
 
 
 def union_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot readings followed by history readings, as a bag."""
     use_utc(spark)
-    snap, hist = D.split_feeds(D.readings(_latest(spark, folder)))
+    snap, hist = D.split_feeds(D.readings_of(_parsed(spark, folder)))
     return D.union_feeds(snap, hist)
 
 
 def dedup_keep_last(spark: SparkSession, folder: str) -> DataFrame:
     """The last reading per city and exact second."""
     use_utc(spark)
-    snap, hist = D.split_feeds(D.readings(_latest(spark, folder)))
+    snap, hist = D.split_feeds(D.readings_of(_parsed(spark, folder)))
     return D.dedup_keep_last(D.union_feeds(snap, hist))
 
 
 def epoch_to_iso(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct reading time with its UTC text."""
     use_utc(spark)
-    return D.epoch_iso_pairs(D.filter_timed(D.explode_measurements(_latest(spark, folder))))
+    return D.epoch_iso_pairs(D.filter_timed(D.explode_parsed(_parsed(spark, folder))))
 
 
 def rebuild_clean(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,15 +22,6 @@ class CleanRun:
     summary: dict
 
 
-def parsed_latest(raw: DataFrame) -> DataFrame:
-    """Latest copy per path, parsed once; cached because readings and rejects both read it."""
-    return D.parse_variant(D.latest_copies(raw)).persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def _readings_of(parsed: DataFrame) -> DataFrame:
-    return D.readings(parsed.select("source_path", "body"))
-
-
 def rebuild_clean(raw: DataFrame, export_root: str | None = None, quarantine_root: str | None = None,
                   keys: tuple[str, ...] = ("ville", "timestamp_utc")) -> CleanRun:
     """Idempotent rebuild: clean rows, rejects, optional CSV export and a summary.
@@ -39,9 +30,11 @@ def rebuild_clean(raw: DataFrame, export_root: str | None = None, quarantine_roo
     are written with path and reason to ``quarantine_root`` when given; the job
     never stops for them. The export is written only when there are rows.
     """
-    latest = D.latest_copies(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    rejects = D.reject_documents(latest)
-    clean = D.dedup_keep_last(D.readings(latest), keys=keys).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = D.parse_variant(raw)
+    if quarantine_root:
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    rejects = D.rejects_of(parsed)
+    clean = D.dedup_keep_last(D.readings_of(parsed), keys=keys).persist(StorageLevel.MEMORY_AND_DISK)
     if quarantine_root:
         rejects.withColumn("noted_at", F.current_timestamp()).write.mode("append").parquet(quarantine_root)
     export_path = clean_export.write_clean_csv(clean, export_root) if export_root else None

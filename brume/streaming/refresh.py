@@ -15,6 +15,7 @@ coordinates follow its latest instant; nothing is deleted.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +35,7 @@ WINNER_FIELDS = [
     ("ville", T.StringType()), ("timestamp_utc", T.TimestampType()), ("source_path", T.StringType()),
     ("landed_at", T.TimestampType()), ("pos", T.IntegerType()), ("pays", T.StringType()),
     ("latitude", T.DoubleType()), ("longitude", T.DoubleType()), ("aqi", T.IntegerType()),
-    *[(m, T.DoubleType()) for m in schemas.MEASURES],
+    *[(m, T.DoubleType()) for m in schemas.MEASURES], ("batch_id", T.LongType()),
 ]
 WINNERS = T.StructType([T.StructField(n, t, True) for n, t in WINNER_FIELDS])
 WINNER_COLUMNS = [n for n, _ in WINNER_FIELDS]
@@ -86,19 +87,21 @@ class RefreshState:
         version = versions.new_version()
         base = versions.version_path(self.root, version)
 
-        copies = docs.select("source_path", "landed_at", "body").dropDuplicates(["source_path", "landed_at"])
-        D.reject_documents(copies).withColumn("batch_id", F.lit(batch_id)).write.mode(
+        copies = docs.select("source_path", "landed_at", "body")
+        parsed = D.parse_copies(copies, keys=("source_path", "landed_at")).persist(StorageLevel.MEMORY_AND_DISK)
+        D.rejects_of(parsed).withColumn("batch_id", F.lit(batch_id)).write.mode(
             "errorifexists").parquet(f"{base}/rejects")
-        flat = D.readings(copies, carry=("landed_at",)).filter(F.col("ville").isNotNull())
+        flat = D.readings_of(parsed, carry=("landed_at",)).filter(F.col("ville").isNotNull())
         flat = flat.withColumn("timestamp_utc", parse_utc_timestamp("timestamp_utc"))
-        incoming = flat.select(*WINNER_COLUMNS).withColumn("_fresh", F.lit(True))
-        both = old.withColumn("_fresh", F.lit(False)).unionByName(incoming)
+        incoming = flat.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*WINNER_COLUMNS)
+        both = old.unionByName(incoming)
         payload = [c for c in WINNER_COLUMNS if c not in ("ville", "timestamp_utc", *ORIGIN)]
-        best = F.max(F.struct(*ORIGIN, "_fresh", *payload)).alias("_w")
+        best = F.max(F.struct(*ORIGIN, *payload)).alias("_w")
         merged = both.groupBy("ville", "timestamp_utc").agg(best).select(
-            "ville", "timestamp_utc", *[F.col(f"_w.{c}").alias(c) for c in (*ORIGIN, "_fresh", *payload)])
-        winners = self._stage_winners(merged.drop("_fresh"), version)
-        changed = merged.filter("_fresh").drop("_fresh")
+            "ville", "timestamp_utc", *[F.col(f"_w.{c}").alias(c) for c in (*ORIGIN, *payload)])
+        winners = self._stage_winners(merged, version)
+        parsed.unpersist()
+        changed = winners.filter(F.col("batch_id") == batch_id).drop("batch_id")
 
         touched = changed.select("ville", "pays").distinct()
         located = winners.join(touched, [winners.ville.eqNullSafe(touched.ville),
