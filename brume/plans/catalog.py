@@ -433,18 +433,14 @@ def rebuild_and_load(spark: SparkSession, folder: str) -> DataFrame:
     return _joined(store.current())
 
 
-def run_once(spark: SparkSession, folder: str) -> DataFrame:
+def run_once(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Land new snapshot responses beside the documents, rebuild, and load the prior star."""
     use_utc(spark)
     root = scratch_dir(spark, "run")
     raw = _scan_raw(spark, folder)
     snapshots = f"{root}/snapshots"
-    responses = _responses(spark, folder)
-    current = responses.filter(F.col("kind") == "current")
-    after = raw.agg(F.max("landed_at").alias("m")).first()["m"]
-    when = F.greatest(F.current_timestamp(), F.lit(after).cast("timestamp") + F.expr("INTERVAL 1 MICROSECOND"))
-    docs = collect_job.stamped_documents(current, _scan_locations(spark, folder), when)
-    landing.land_snapshots(docs, snapshots)
+    collect_job.collect_snapshots(_responses(spark, folder), _scan_locations(spark, folder), snapshots,
+                                  strict=strict, landed_after=raw)
     landed = landing.read_landing(spark, snapshots)
     everything = raw.select(*landing.LANDING_COLUMNS)
     if landed is not None:

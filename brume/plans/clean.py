@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -12,6 +13,9 @@ from brume.operators import documents as D
 from brume.sources import clean_export
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass
 class CleanRun:
     """The clean table of a rebuild and what the rebuild reported."""
@@ -40,6 +44,7 @@ def rebuild_clean(raw: DataFrame, export_root: str | None = None, quarantine_roo
     export_path = clean_export.write_clean_csv(clean, export_root) if export_root else None
     row = D.coverage_summary(clean).first()
     summary = row.asDict() if row is not None else {"readings": 0, "cities": 0, "first": None, "last": None}
+    log.info("clean table: %(readings)s readings, %(cities)s cities, %(first)s to %(last)s", summary)
     return CleanRun(clean=clean, rejects=rejects, export_path=export_path, summary=summary)
 
 
