@@ -155,3 +155,24 @@ def test_coverage_summary_of_nothing(spark):
     empty = spark.createDataFrame([], schemas.CLEAN)
     row = D.coverage_summary(empty).first()
     assert (row.readings, row.cities, row.first, row.last) == (0, 0, None, None)
+
+
+def test_landed_files_scan_one_document_per_file(spark, scratch):
+    # Made-up landed files for the test: two cities, one indented document, one empty file.
+    import pathlib
+
+    root = pathlib.Path(scratch) / "raw"
+    (root / "New_York").mkdir(parents=True)
+    (root / "Paris").mkdir()
+    body = '{\n  "list": [\n    %s\n  ],\n  %s\n}\n' % (ENTRY % 10, META)
+    (root / "Paris" / "Paris_current_20260725T082207Z.json").write_text(body, encoding="utf-8")
+    (root / "New_York" / "New_York_history_2026-05-11.json").write_text('{"list":[]}', encoding="utf-8")
+    (root / "New_York" / "New_York_current_20260725T082207Z.json").write_text("", encoding="utf-8")
+    from brume.sources.tables import read_landed_files
+
+    docs = read_landed_files(spark, str(root))
+    got = {r.source_path: r.body for r in docs.collect()}
+    assert got["Paris/Paris_current_20260725T082207Z.json"] == body
+    assert got["New_York/New_York_history_2026-05-11.json"] == '{"list":[]}'
+    clean = D.clean_table(docs).collect()
+    assert len(clean) == 1 and clean[0].ville == "Paris"
