@@ -395,8 +395,8 @@ def _joined(star) -> DataFrame:
 def load_star(spark: SparkSession, folder: str) -> DataFrame:
     """The star after loading the export into the prior star, joined."""
     use_utc(spark)
-    store = _seeded_store(spark, folder, "star")
-    load_job.load_star(_csv_rows(spark, folder), store.current(), store, order=("file_name", "line_no"))
+    store = StarStore(spark, scratch_dir(spark, "star"))
+    load_job.load_star(_csv_rows(spark, folder), _prior(spark, folder), store, order=("file_name", "line_no"))
     return _joined(store.current())
 
 
@@ -449,3 +449,22 @@ def run_once(spark: SparkSession, folder: str, strict: bool = False) -> DataFram
     store = StarStore(spark, f"{root}/star")
     load_job.load_star(clean_job.typed_clean(run.clean), _prior(spark, folder), store)
     return _joined(store.current())
+
+
+# --- reports ----------------------------------------------------------------
+
+def daily_city_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily air-quality figures per city from the star."""
+    use_utc(spark)
+    from brume.operators import reports
+
+    prior = _prior(spark, folder)
+    return reports.daily_city_summary(prior.dim_ville, prior.dim_temps, prior.fact_aqi)
+
+
+def daily_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Collection coverage per city and day of the clean table."""
+    use_utc(spark)
+    from brume.operators import reports
+
+    return reports.daily_coverage(_clean(spark, folder))

@@ -206,6 +206,17 @@ SELECT 'fact_aqi',
           WHERE f.ville_id = i.ville_id AND f.temps_id = i.temps_id))
 """
 
+# Daily figures per city from the star; NaN measures (tested by their text) count as missing.
+DAILY_CITY_SUMMARY = """
+SELECT v.nom, v.pays, t.date, count(*) AS readings, avg(f.aqi) AS mean_aqi, max(f.aqi) AS max_aqi,
+       avg(CASE WHEN lower(CAST(f.pm2_5 AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE f.pm2_5 END) AS mean_pm2_5,
+       avg(CASE WHEN lower(CAST(f.pm10 AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE f.pm10 END) AS mean_pm10
+FROM prior_fact_aqi f
+JOIN prior_dim_temps t ON f.temps_id = t.temps_id
+JOIN prior_dim_ville v ON f.ville_id = v.ville_id
+GROUP BY f.ville_id, v.nom, v.pays, t.date
+"""
+
 # Which job each reference query checks.
 BY_JOB = {
     "scan_locations": REGISTRY,
@@ -223,4 +234,5 @@ BY_JOB = {
     "upsert_facts": UPSERTED_FACTS,
     "load_star": LOADED_STAR,
     "upsert_change_counts": CHANGE_COUNTS,
+    "daily_city_summary": DAILY_CITY_SUMMARY,
 }

@@ -176,3 +176,17 @@ def test_landed_files_scan_one_document_per_file(spark, scratch):
     assert got["New_York/New_York_history_2026-05-11.json"] == '{"list":[]}'
     clean = D.clean_table(docs).collect()
     assert len(clean) == 1 and clean[0].ville == "Paris"
+
+
+def test_daily_coverage_counts_hours(spark):
+    from brume.operators import reports
+
+    rows = [("Paris", "FR", 1.0, 2.0, t, 1, *[1.0] * 8) for t in (
+        "2026-01-01T00:05:00+00:00", "2026-01-01T00:55:00+00:00", "2026-01-01T13:00:00+00:00",
+        "2026-01-02T00:00:00+00:00")] + [(None, "FR", 1.0, 2.0, "2026-01-01T01:00:00+00:00", 1, *[1.0] * 8)]
+    clean = spark.createDataFrame(rows, schemas.CLEAN)
+    got = {r.date: r for r in reports.daily_coverage(clean).collect()}
+    first = got[dt.date(2026, 1, 1)]
+    assert (first.readings, first.hours_covered, first.first, first.last) == (
+        3, 2, "2026-01-01T00:05:00+00:00", "2026-01-01T13:00:00+00:00")
+    assert got[dt.date(2026, 1, 2)].hours_covered == 1 and len(got) == 2

@@ -22,7 +22,8 @@ def _duck(folder):
 
 def _norm(v):
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else v
+        # Twelve significant digits: sums may differ in the last bits by summation order.
+        return "nan" if math.isnan(v) else float(f"{v:.12g}")
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
