@@ -3,15 +3,15 @@
 Rows are range-partitioned on the order (Spark samples the keys, so partitions
 are balanced even when the keys cluster), sorted within each partition, and
 tagged with ``monotonically_increasing_id``, whose upper bits are the partition
-index and lower bits the position in it. Per-partition counts (one row per
-partition, a bounded table) give each partition's offset; broadcasting that
-table turns local positions into global ranks. The tagged rows are checkpointed
+index and lower bits the position in it. Per-partition counts (one number per
+partition, so bounded by the partition count) give each partition's offset;
+broadcasting that small table turns local positions into global ranks. The tagged rows are checkpointed
 first, so a recomputed task can never renumber them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brume.session import checkpoint_root
@@ -35,9 +35,15 @@ def rank_rows(df: DataFrame, order: list[Column], name: str, start: Column | int
         .checkpoint(eager=True)
     )
     part = F.shiftright("_rank_tag", 33)
-    counts = tagged.groupBy(part.alias("_rank_part")).agg(F.count(F.lit(1)).alias("_rank_n"))
-    before = Window.orderBy("_rank_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_rank_part", F.coalesce(F.sum("_rank_n").over(before), F.lit(0)).alias("_rank_off"))
+    counts = sorted(
+        (r["_rank_part"], r["_rank_n"])
+        for r in tagged.groupBy(part.alias("_rank_part")).agg(F.count(F.lit(1)).alias("_rank_n")).collect()
+    )
+    running, rows = 0, []
+    for p, n in counts:
+        rows.append((p, running))
+        running += n
+    offsets = spark.createDataFrame(rows, "_rank_part BIGINT, _rank_off BIGINT")
     base = start if isinstance(start, Column) else F.lit(start)
     return (
         tagged.join(F.broadcast(offsets), part == F.col("_rank_part"))
