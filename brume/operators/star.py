@@ -14,8 +14,6 @@ the time dimension and the facts grow with the data and are shuffle-joined.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,15 +86,43 @@ def _max_id(df: DataFrame, col: str) -> int:
     return int(row["m"]) if row is not None and row["m"] is not None else 0
 
 
-@dataclass
 class Merge:
-    """A merge's new target, the rows it inserted (with ids) and its key counts."""
+    """A merge's new target, the rows it inserts, and its key counts.
 
-    table: DataFrame
-    inserted: DataFrame
-    new: DataFrame
-    matched: DataFrame
-    untouched: DataFrame
+    New rows are numbered only when ``inserted`` or ``table`` is first used, so
+    a caller that needs only the counts never assigns ids.
+    """
+
+    def __init__(self, kept: DataFrame, fresh: DataFrame, order: list, id_column: str, start: int,
+                 columns: list[str], counts: DataFrame):
+        self._kept, self._fresh, self._order = kept, fresh, order
+        self._id, self._start, self._columns = id_column, start, columns
+        self._inserted: DataFrame | None = None
+        self.counts = counts
+
+    @property
+    def inserted(self) -> DataFrame:
+        if self._inserted is None:
+            numbered = rank_rows(self._fresh, self._order, self._id, start=self._start)
+            self._inserted = numbered.select(*self._columns)
+        return self._inserted
+
+    @property
+    def table(self) -> DataFrame:
+        return self._kept.select(*self._columns).unionByName(self.inserted)
+
+    @property
+    def new_keys(self) -> DataFrame:
+        return self._fresh
+
+
+def _key_counts(joined: DataFrame, src, tgt, source_key: list) -> DataFrame:
+    """One row: source keys absent from the target, present in it, and untouched target rows."""
+    return joined.agg(
+        F.count_if(~tgt).alias("new"),
+        F.count_distinct(F.when(tgt & src, F.struct(*source_key))).alias("matched"),
+        F.count_if(tgt & ~src).alias("untouched"),
+    )
 
 
 def upsert_locations(target: DataFrame, locations: DataFrame) -> Merge:
@@ -116,33 +142,22 @@ def upsert_locations(target: DataFrame, locations: DataFrame) -> Merge:
         F.col("s.ville").alias("nom"), F.col("s.pays").alias("pays"),
         F.col("s.latitude").alias("latitude"), F.col("s.longitude").alias("longitude"),
     )
-    numbered = rank_rows(fresh, [F.col("nom").asc(), F.col("pays").asc_nulls_last()], "ville_id",
-                         start=_max_id(target, "ville_id"))
-    inserted = numbered.select(*schemas.DIM_VILLE.fieldNames())
-    matched_keys = joined.filter(tgt & src).select("s.ville", "s.pays").distinct()
-    return Merge(
-        table=kept.unionByName(inserted),
-        inserted=inserted,
-        new=fresh.select("nom", "pays"),
-        matched=matched_keys,
-        untouched=joined.filter(tgt & ~src).select("t.ville_id"),
-    )
+    return Merge(kept, fresh, [F.col("nom").asc(), F.col("pays").asc_nulls_last()], "ville_id",
+                 _max_id(target, "ville_id"), schemas.DIM_VILLE.fieldNames(),
+                 _key_counts(joined, src, tgt, [F.col("s.ville"), F.col("s.pays")]))
 
 
 def insert_new_times(target: DataFrame, instants: DataFrame) -> Merge:
     """Inserts unseen instants with their attributes; existing rows never change."""
-    src = instants.select("timestamp_utc").filter(F.col("timestamp_utc").isNotNull()).distinct()
-    fresh = src.join(target.select("timestamp_utc"), "timestamp_utc", "left_anti")
-    numbered = rank_rows(time_attributes(fresh), [F.col("timestamp_utc").asc()], "temps_id",
-                         start=_max_id(target, "temps_id"))
-    inserted = numbered.select(*schemas.DIM_TEMPS.fieldNames())
-    return Merge(
-        table=target.select(*schemas.DIM_TEMPS.fieldNames()).unionByName(inserted),
-        inserted=inserted,
-        new=fresh,
-        matched=src.join(target.select("timestamp_utc"), "timestamp_utc", "left_semi"),
-        untouched=target.join(src, "timestamp_utc", "left_anti").select("temps_id"),
-    )
+    src_keys = instants.select("timestamp_utc").filter(F.col("timestamp_utc").isNotNull()).distinct()
+    t = target.alias("t")
+    s = src_keys.withColumn("_src", F.lit(True)).alias("s")
+    joined = t.join(s, F.col("t.timestamp_utc") == F.col("s.timestamp_utc"), "full")
+    src = F.col("s._src").isNotNull()
+    tgt = F.col("t.temps_id").isNotNull() | F.col("t.timestamp_utc").isNotNull()
+    fresh = time_attributes(joined.filter(~tgt).select(F.col("s.timestamp_utc").alias("timestamp_utc")))
+    return Merge(target, fresh, [F.col("timestamp_utc").asc()], "temps_id", _max_id(target, "temps_id"),
+                 schemas.DIM_TEMPS.fieldNames(), _key_counts(joined, src, tgt, [F.col("s.timestamp_utc")]))
 
 
 def join_location_key(source: DataFrame, dim_ville: DataFrame) -> DataFrame:
@@ -177,16 +192,9 @@ def upsert_facts(target: DataFrame, facts: DataFrame) -> Merge:
         F.col("s.ville_id").alias("ville_id"), F.col("s.temps_id").alias("temps_id"),
         *[F.col(f"s.{c}").alias(c) for c in FACT_VALUES],
     )
-    numbered = rank_rows(fresh, [F.col("ville_id").asc(), F.col("temps_id").asc()], "fact_id",
-                         start=_max_id(target, "fact_id"))
-    inserted = numbered.select(*schemas.FACT_AQI.fieldNames())
-    return Merge(
-        table=kept.unionByName(inserted),
-        inserted=inserted,
-        new=fresh.select("ville_id", "temps_id"),
-        matched=joined.filter(tgt & src).select("s.ville_id", "s.temps_id"),
-        untouched=joined.filter(tgt & ~src).select("t.fact_id"),
-    )
+    return Merge(kept, fresh, [F.col("ville_id").asc(), F.col("temps_id").asc()], "fact_id",
+                 _max_id(target, "fact_id"), schemas.FACT_AQI.fieldNames(),
+                 _key_counts(joined, src, tgt, [F.col("s.ville_id"), F.col("s.temps_id")]))
 
 
 def star_readings(dim_ville: DataFrame, dim_temps: DataFrame, fact: DataFrame,
