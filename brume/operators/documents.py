@@ -33,6 +33,24 @@ def latest_copies(raw: DataFrame) -> DataFrame:
     )
 
 
+# Largest number of repeated paths whose names are broadcast to split single
+# copies from repeated ones (about 100 bytes each). Beyond it, every copy is
+# shuffled by path instead.
+MAX_BROADCAST_PATHS = 200_000
+
+
+def _with_verdict(docs: DataFrame) -> DataFrame:
+    """Adds the ``_meta``, ``list`` and entry variants, per-entry codes and the verdict to ``doc``."""
+    return (
+        docs.withColumn("meta", F.variant_get("doc", "$._meta", "variant"))
+        .withColumn("lst", F.variant_get("doc", "$.list", "variant"))
+        .withColumn("entries", F.try_variant_get("doc", "$.list", "array<variant>"))
+        .withColumn("codes", entry_codes("entries"))
+        .withColumn("reason", rejection_reason())
+        .withColumn("accepted", F.col("reason").isNull())
+    )
+
+
 def parse_copies(docs: DataFrame, keys: tuple[str, ...] = ("source_path",)) -> DataFrame:
     """One parsed document per ``keys`` (the latest copy), with its verdict.
 
@@ -44,25 +62,48 @@ def parse_copies(docs: DataFrame, keys: tuple[str, ...] = ("source_path",)) -> D
     agg = docs.groupBy(*keys).agg(pick.alias("_latest"), F.try_parse_json(pick.getField("body")).alias("doc"))
     out = agg.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in ("landed_at", "body") if c not in keys],
                      "doc")
-    return (
-        out.withColumn("meta", F.variant_get("doc", "$._meta", "variant"))
-        .withColumn("lst", F.variant_get("doc", "$.list", "variant"))
-        .withColumn("entries", F.try_variant_get("doc", "$.list", "array<variant>"))
-        .withColumn("codes", entry_codes("entries"))
-        .withColumn("reason", rejection_reason())
-        .withColumn("accepted", F.col("reason").isNull())
-    )
+    return _with_verdict(out)
+
+
+def _parse_in_place(docs: DataFrame) -> DataFrame:
+    """Parses each row's body once, without a shuffle.
+
+    The parse is the output of a one-row generator: nothing above it can copy
+    the parse expression back into its own predicates or projections.
+    """
+    one = F.array(F.struct(F.try_parse_json("body").alias("doc")))
+    return _with_verdict(docs.select("source_path", "landed_at", "body", F.inline(one)))
+
+
+def _spread(docs: DataFrame) -> DataFrame:
+    """Spreads input that arrives in fewer partitions than the cluster has cores."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return docs.repartition(cores) if docs.rdd.getNumPartitions() < cores else docs
 
 
-def parse_variant(docs: DataFrame) -> DataFrame:
+def parse_variant(docs: DataFrame, max_broadcast_paths: int = MAX_BROADCAST_PATHS) -> DataFrame:
     """Parsed documents with their verdict, one per ``source_path`` (its latest copy).
 
     Accepts landed copies ``(source_path, landed_at, body)``; without
-    ``landed_at`` every row must be a distinct path.
+    ``landed_at`` every row must be a distinct path. Most paths have a single
+    copy, so only the path names are shuffled to find repeated ones. When their
+    number is within ``max_broadcast_paths`` (checked, so the broadcast is
+    bounded), single copies are parsed where they are read and only repeated
+    copies are shuffled; otherwise every copy is shuffled by path.
     """
     if "landed_at" not in docs.columns:
         docs = docs.withColumn("landed_at", F.lit(None).cast("timestamp"))
-    return parse_copies(docs)
+    docs = docs.select("source_path", "landed_at", "body")
+    repeated = docs.groupBy("source_path").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("source_path")
+    n_repeated = repeated.count()
+    if n_repeated > max_broadcast_paths:
+        return parse_copies(docs)
+    docs = _spread(docs)
+    if n_repeated == 0:
+        return _parse_in_place(docs)
+    names = F.broadcast(repeated)
+    single = _parse_in_place(docs.join(names, "source_path", "left_anti"))
+    return single.unionByName(parse_copies(docs.join(names, "source_path", "left_semi")))
 
 
 def _meta_field(name: str, kind: str) -> Column:

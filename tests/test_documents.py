@@ -190,3 +190,12 @@ def test_daily_coverage_counts_hours(spark):
     assert (first.readings, first.hours_covered, first.first, first.last) == (
         3, 2, "2026-01-01T00:05:00+00:00", "2026-01-01T13:00:00+00:00")
     assert got[dt.date(2026, 1, 2)].hours_covered == 1 and len(got) == 2
+
+
+def test_split_and_shuffled_parsing_agree(spark, data_dir):
+    raw = spark.read.parquet(os.path.join(data_dir, "odd", "raw_documents.parquet"))
+    split = D.parse_variant(raw).select("source_path", "landed_at", "accepted", "reason")
+    shuffled = D.parse_variant(raw, max_broadcast_paths=0).select("source_path", "landed_at", "accepted", "reason")
+    a, b = split.collect(), shuffled.collect()
+    assert len(a) == raw.select("source_path").distinct().count()
+    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
