@@ -178,6 +178,36 @@ def explode_parsed(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def outcomes(parsed: DataFrame) -> DataFrame:
+    """Both results of the cleaning path in one pass over parsed documents.
+
+    One row per rejected document (``reason`` set, reading columns NULL) and one
+    row per timed entry of an accepted document (``reason`` NULL), flattened to
+    the clean columns with ``source_path`` and ``pos``. The rows are plain
+    columns, so a job that needs both rejects and readings can cache this
+    instead of the much wider parsed documents.
+    """
+    items = F.when(F.col("accepted"), F.col("entries")).otherwise(F.array(F.lit(None).cast("variant")))
+    exploded = parsed.select(
+        "source_path", "reason",
+        F.try_variant_get("meta", "$.ville", "string").alias("ville"),
+        F.try_variant_get("meta", "$.pays", "string").alias("pays"),
+        F.try_variant_get("meta", "$.lat", "double").alias("latitude"),
+        F.try_variant_get("meta", "$.lon", "double").alias("longitude"),
+        F.posexplode(items).alias("pos", "e"),
+    )
+    rejected = F.col("reason").isNotNull()
+    dt = F.try_variant_get("e", "$.dt", "bigint")
+    located = [F.when(~rejected, F.col(c)).alias(c) for c in ("ville", "pays", "latitude", "longitude")]
+    measures = [F.try_variant_get("e", f"$.components.{m}", "double").alias(m) for m in MEASURES]
+    flat = exploded.select(
+        "source_path", "reason", F.when(~rejected, F.col("pos").cast("int")).alias("pos"), *located,
+        dt.alias("dt"), epoch_to_iso(dt).alias("timestamp_utc"),
+        F.try_variant_get("e", "$.main.aqi", "int").alias("aqi"), *measures,
+    )
+    return flat.filter(rejected | F.col("dt").isNotNull()).drop("dt")
+
+
 def filter_timed(entries: DataFrame) -> DataFrame:
     """Entries that carry a time; ``dt = 0`` stays and values are never range-checked."""
     return entries.filter(F.col("dt").isNotNull())

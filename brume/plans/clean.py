@@ -34,11 +34,12 @@ def rebuild_clean(raw: DataFrame, export_root: str | None = None, quarantine_roo
     are written with path and reason to ``quarantine_root`` when given; the job
     never stops for them. The export is written only when there are rows.
     """
-    parsed = D.parse_variant(raw)
-    if quarantine_root:
-        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    rejects = D.rejects_of(parsed)
-    clean = D.dedup_keep_last(D.readings_of(parsed), keys=keys).persist(StorageLevel.MEMORY_AND_DISK)
+    # One parse feeds both outputs: the cached rows are flat readings and reject
+    # rows, far narrower than the parsed documents.
+    out = D.outcomes(D.parse_variant(raw)).persist(StorageLevel.MEMORY_AND_DISK)
+    rejects = out.filter(F.col("reason").isNotNull()).select("source_path", "reason")
+    readings = out.filter(F.col("reason").isNull()).select(*D.FLAT_COLUMNS)
+    clean = D.dedup_keep_last(readings, keys=keys).persist(StorageLevel.MEMORY_AND_DISK)
     if quarantine_root:
         rejects.withColumn("noted_at", F.current_timestamp()).write.mode("append").parquet(quarantine_root)
     export_path = clean_export.write_clean_csv(clean, export_root) if export_root else None

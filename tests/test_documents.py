@@ -199,3 +199,13 @@ def test_split_and_shuffled_parsing_agree(spark, data_dir):
     a, b = split.collect(), shuffled.collect()
     assert len(a) == raw.select("source_path").distinct().count()
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+
+
+def test_one_pass_outcomes_equal_separate_results(spark, data_dir):
+    raw = spark.read.parquet(os.path.join(data_dir, "odd", "raw_documents.parquet"))
+    parsed = D.parse_variant(raw)
+    out = D.outcomes(parsed)
+    rejects = out.filter("reason IS NOT NULL").select("source_path", "reason")
+    flat = out.filter("reason IS NULL").select(*D.FLAT_COLUMNS)
+    assert sorted(map(tuple, rejects.collect())) == sorted(map(tuple, D.rejects_of(parsed).collect()))
+    assert sorted(map(tuple, flat.collect()), key=repr) == sorted(map(tuple, D.readings_of(parsed).collect()), key=repr)
