@@ -75,30 +75,34 @@ def _parse_in_place(docs: DataFrame) -> DataFrame:
     return _with_verdict(docs.select("source_path", "landed_at", "body", F.inline(one)))
 
 
-def _spread(docs: DataFrame) -> DataFrame:
-    """Spreads input that arrives in fewer partitions than the cluster has cores."""
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    return docs.repartition(cores) if docs.rdd.getNumPartitions() < cores else docs
+def _spread_enough(docs: DataFrame) -> bool:
+    """Whether the input already arrives in at least as many partitions as the cluster has cores."""
+    return docs.rdd.getNumPartitions() >= docs.sparkSession.sparkContext.defaultParallelism
 
 
 def parse_variant(docs: DataFrame, max_broadcast_paths: int = MAX_BROADCAST_PATHS) -> DataFrame:
     """Parsed documents with their verdict, one per ``source_path`` (its latest copy).
 
     Accepts landed copies ``(source_path, landed_at, body)``; without
-    ``landed_at`` every row must be a distinct path. Most paths have a single
-    copy, so only the path names are shuffled to find repeated ones. When their
-    number is within ``max_broadcast_paths`` (checked, so the broadcast is
-    bounded), single copies are parsed where they are read and only repeated
-    copies are shuffled; otherwise every copy is shuffled by path.
+    ``landed_at`` every row must be a distinct path.
+
+    Input split into fewer partitions than the cluster has cores must be
+    shuffled anyway to use the cluster, so it is shuffled by path, which also
+    picks the latest copies. Otherwise, since most paths have a single copy,
+    only the path names are shuffled to find repeated ones; when their number is
+    within ``max_broadcast_paths`` (checked, so the broadcast is bounded),
+    single copies are parsed where they are read and only repeated copies are
+    shuffled. Beyond that bound every copy is shuffled by path.
     """
     if "landed_at" not in docs.columns:
         docs = docs.withColumn("landed_at", F.lit(None).cast("timestamp"))
     docs = docs.select("source_path", "landed_at", "body")
+    if not _spread_enough(docs):
+        return parse_copies(docs)
     repeated = docs.groupBy("source_path").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("source_path")
     n_repeated = repeated.count()
     if n_repeated > max_broadcast_paths:
         return parse_copies(docs)
-    docs = _spread(docs)
     if n_repeated == 0:
         return _parse_in_place(docs)
     names = F.broadcast(repeated)

@@ -46,6 +46,7 @@ def rebuild_clean(raw: DataFrame, export_root: str | None = None, quarantine_roo
     row = D.coverage_summary(clean).first()
     summary = row.asDict() if row is not None else {"readings": 0, "cities": 0, "first": None, "last": None}
     log.info("clean table: %(readings)s readings, %(cities)s cities, %(first)s to %(last)s", summary)
+    out.unpersist()
     return CleanRun(clean=clean, rejects=rejects, export_path=export_path, summary=summary)
 
 

@@ -193,7 +193,8 @@ def test_daily_coverage_counts_hours(spark):
 
 
 def test_split_and_shuffled_parsing_agree(spark, data_dir):
-    raw = spark.read.parquet(os.path.join(data_dir, "odd", "raw_documents.parquet"))
+    cores = spark.sparkContext.defaultParallelism
+    raw = spark.read.parquet(os.path.join(data_dir, "odd", "raw_documents.parquet")).repartition(cores + 1)
     split = D.parse_variant(raw).select("source_path", "landed_at", "accepted", "reason")
     shuffled = D.parse_variant(raw, max_broadcast_paths=0).select("source_path", "landed_at", "accepted", "reason")
     a, b = split.collect(), shuffled.collect()
