@@ -53,7 +53,7 @@ def test_edge_documents_accepted_or_rejected_whole(spark):
     got = {r.source_path: r.accepted for r in D.parse_documents(_docs(spark, EDGE_DOCS)).collect()}
     for name, (body, accepted) in EDGE_DOCS.items():
         assert got[f"X/X_current_{name}.json"] is accepted, name
-        assert M.judge(body)[0] is accepted, name
+        assert M.assess(body)[0] is accepted, name
 
 
 def test_rejects_carry_a_reason_and_partition_paths(spark):
@@ -129,7 +129,7 @@ def test_clean_table_equals_plain_model(spark, data_dir, scale):
             continue
         a, b = merged[c + "_e"], merged[c + "_g"]
         assert ((a == b) | (a.isna() & b.isna())).all(), c
-    accepted = {p for p, (_, b) in latest.items() if M.judge(b)[0]}
+    accepted = {p for p, (_, b) in latest.items() if M.assess(b)[0]}
     spark_accepted = {r.source_path for r in D.parse_documents(D.latest_copies(raw)).filter("accepted").collect()}
     assert accepted == spark_accepted
 

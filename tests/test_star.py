@@ -22,6 +22,7 @@ def _clean(spark, rows):
 
 
 def _row(ville, pays, lat, ts, aqi=1, co=1.0):
+    """A made-up clean reading for the tests."""
     return (ville, pays, lat, 2.0, ts, aqi, co, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0)
 
 

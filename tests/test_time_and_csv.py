@@ -88,6 +88,7 @@ def test_csv_lines_equal_python_csv_reader(spark, data_dir):
 
 
 def test_export_round_trip_and_empty_write_keeps_export(spark, scratch):
+    # Made-up clean rows for the test: a comma, quotes, padding, NA, nulls and extreme doubles.
     rows = [("Gekset, Kerfaz", "NA", 49.0316, -172.7515, "2026-01-01T00:00:00+00:00", 2, 0.0001, None,
              1.0, 2.0, 3.0, 4.0, 5.0, 6.0),
             ("  Quote \"q\"", None, None, None, "2026-01-01T00:00:00+00:00", None, 1e300, -0.0,
