@@ -3,8 +3,11 @@
 The cleaning path is one lazy plan: latest copy per path, parse once into a
 variant, reject broken documents whole, explode the ``list`` entries, keep timed
 entries, flatten to the fourteen clean columns, and keep the last reading per
-(city, second). The only shuffles are the latest-copy aggregation on
-``source_path`` and the keep-last aggregation on the clean key; both combine
+(city, second).
+
+Shuffles: finding repeated paths moves only path names; picking the latest copy
+moves only the copies of repeated paths (or, past a checked bound, every copy);
+keep-last moves the flat readings by their key. Every aggregation combines
 map-side, so a hot path or a hot city is reduced before it crosses the network.
 """
 
@@ -17,7 +20,6 @@ from brume.functions.json_rules import entry_codes, rejection_reason
 from brume.functions.timefmt import epoch_to_iso
 from brume.schemas import CLEAN_COLUMNS, MEASURES
 
-EXPLODED_COLUMNS = ["source_path", "pos", "ville", "pays", "latitude", "longitude", "dt", "aqi", *MEASURES]
 FLAT_COLUMNS = ["source_path", "pos", *CLEAN_COLUMNS]
 
 
