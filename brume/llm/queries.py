@@ -9,6 +9,7 @@ from brume.llm.exact_dedup import group_equal_texts
 from brume.llm.mixing import mix_sources
 from brume.llm.pieces import default_model, encode_texts
 from brume.llm.pii import personal_data_report
+from brume.llm.shingle_join import join_similar_texts
 from brume.llm.staging import table
 from brume.llm.toxicity import toxicity_report
 from brume.llm.url_filter import judge_urls
@@ -47,3 +48,8 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate embeddings within each label."""
     return link_near_vectors(table(spark, folder, "embeddings"))
+
+
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their four-word shingles."""
+    return join_similar_texts(table(spark, folder, "documents"), words=4, percent=85)
