@@ -1,0 +1,66 @@
+"""Character n-grams over a small fixed alphabet, counted and looked up in bulk."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+
+ORDER = 4
+_LETTERS = "abcdefghijklmnopqrstuvwxyz" + "äöüßéèêçàñíóáú"
+_ENDS, _PAUSES, _QUOTES = ".!?", ",;:", "'\"()-’"
+#: Classes: 0 the limit of a text, 1 white space, 2 digits, then single letters, other
+#: letters, three sorts of punctuation, and everything else.
+SIZE = 3 + len(_LETTERS) + 5
+CELLS = SIZE**ORDER
+#: Characters worked on at once.
+_CHUNK = 2_000_000
+_LIMIT = "\0" * (ORDER - 1)
+
+
+def _classes() -> np.ndarray:
+    table = np.full(1 << 16, SIZE - 1, np.uint8)
+    for code in range(1, 1 << 16):
+        char = chr(code)
+        low = char.lower()
+        if char.isspace():
+            table[code] = 1
+        elif char.isdecimal():
+            table[code] = 2
+        elif low in _LETTERS:
+            table[code] = 3 + _LETTERS.index(low)
+        elif char.isalpha():
+            table[code] = SIZE - 5
+        else:
+            for i, marks in enumerate((_ENDS, _PAUSES, _QUOTES)):
+                if char in marks:
+                    table[code] = SIZE - 4 + i
+    table[0] = 0
+    return table
+
+
+class Grams:
+    """The n-grams of texts as cell numbers; each ends at one character of the text."""
+
+    def __init__(self):
+        self.table = _classes()
+
+    def _cells(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        joined = _LIMIT + _LIMIT.join(t.replace("\0", "\1") for t in texts)
+        codes = np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)
+        classes = self.table[np.minimum(codes, (1 << 16) - 1)].astype(np.int32)
+        cells = classes[: len(classes) - ORDER + 1].copy()
+        for i in range(1, ORDER):
+            cells *= SIZE
+            cells += classes[i : len(cells) + i]
+        return cells, classes[ORDER - 1 :] > 0
+
+    def batches(self, texts: list[str]) -> Iterator[tuple[list[int], np.ndarray]]:
+        """Lengths of some texts in turn, and the cells of their characters."""
+        start, size = 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= _CHUNK or end == len(texts):
+                cells, inside = self._cells(texts[start:end])
+                yield [len(t) for t in texts[start:end]], cells[inside]
+                start, size = end, 0

@@ -57,7 +57,8 @@ def mix_sources(
     ``budget`` times the words of all documents; no source gives more than ``epochs`` times
     its own. Columns: ``doc_id``, ``size`` (words; 0 for a null text), ``source_size``,
     ``target`` (words due from the document's source), ``taken`` (words of this document in
-    the mix, repeats counted) and ``finish`` (virtual time at which it is first served).
+    the mix, repeats counted), ``finish`` (virtual time at which it is first served) and
+    ``lap`` (how much later it is served again).
     The document at which a source reaches its target is taken in part. The order depends
     on ``doc_id`` and ``seed`` alone, so reruns agree.
     """
@@ -101,4 +102,23 @@ def mix_sources(
     return placed.select(
         "doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"),
         ((begin + F.col("size")) / F.col("weight")).alias("finish"),
+        (F.col("source_size") / F.col("weight")).alias("lap"),
+    )
+
+
+def take_mix(docs: DataFrame, **options) -> DataFrame:
+    """The documents of the mix in the order in which they are served, with all their columns.
+
+    A document comes once per time that at least half of it is taken, and not at all
+    otherwise, so texts stay whole. Takes the options of ``mix_sources``.
+    """
+    mixed = mix_sources(docs, **options).where("taken > 0")
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    served = mixed.select(
+        F.col("doc_id").alias("_id"), "finish", "lap", F.posexplode(F.array_repeat(F.lit(0), times)).alias("_epoch", "_")
+    ).select("_id", (F.col("finish") + F.col("_epoch") * F.col("lap")).alias("_finish"))
+    return (
+        docs.join(materialize(served, "mix"), docs["doc_id"] == F.col("_id"))
+        .orderBy("_finish", "_id")
+        .select(*docs.columns)
     )

@@ -9,6 +9,7 @@ from brume.llm.exact_dedup import group_equal_texts
 from brume.llm.mixing import mix_sources
 from brume.llm.pieces import default_model, encode_texts
 from brume.llm.pii import personal_data_report
+from brume.llm.quality import judge_quality
 from brume.llm.shingle_join import join_similar_texts
 from brume.llm.staging import table
 from brume.llm.toxicity import toxicity_report
@@ -53,3 +54,9 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share most of their four-word shingles."""
     return join_similar_texts(table(spark, folder, "documents"), words=4, percent=85)
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of the texts labelled good."""
+    good = table(spark, folder, "labels").where("quality = 1")
+    return judge_quality(table(spark, folder, "documents"), good)

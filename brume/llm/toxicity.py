@@ -28,6 +28,7 @@ TRAINING_WORDS = 2_500_000
 THRESHOLD = 0.3
 #: Words from this probability on are reported as spans.
 SPAN_PROBABILITY = 0.5
+_SPANS = "array<struct<start:int,end:int>>"
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -128,31 +129,54 @@ def _spans(text: str, p: np.ndarray) -> list[dict]:
     return spans
 
 
+class _Scorer:
+    """Scores texts; made once per task."""
+
+    def __init__(self, model: ToxicityModel):
+        self.model, self.emissions = model, Emissions(model.weights)
+
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[int]]:
+        """Document scores, the words' probabilities one text after another, and words per text."""
+        words = [_WORD.findall(t) for t in texts]
+        lengths = [len(w) for w in words]
+        chain = np.fromiter((e for w in words for e in map(self.emissions.__getitem__, w)), float, sum(lengths))
+        p, _, _ = marginals(chain, lengths, self.model.transitions)
+        return 1 / (1 + np.exp(-np.clip(_evidence(p, lengths) @ self.model.score, -30, 30))), p, lengths
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``spans`` (start, end) of every document.
 
     A null text scores as an empty one. Without a model every score is 0.
     """
+    if model is None:
+        return docs.select("doc_id", F.lit(0.0).alias("score"), F.array().cast(_SPANS).alias("spans"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        emissions = Emissions(model.weights)
+        scorer, kind = _Scorer(model), pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            words = [_WORD.findall(t) for t in texts]
-            lengths = [len(w) for w in words]
-            chain = np.fromiter((e for w in words for e in map(emissions.__getitem__, w)), float, sum(lengths))
-            p, _, _ = marginals(chain, lengths, model.transitions)
-            scores = 1 / (1 + np.exp(-np.clip(_evidence(p, lengths) @ model.score, -30, 30)))
-            ends = np.cumsum(lengths)
-            found = np.add.reduceat(np.r_[p >= SPAN_PROBABILITY, False], np.r_[0, ends[:-1]]) * (np.array(lengths) > 0)
-            spans = [_spans(t, p[e - n : e]) if f else [] for t, f, e, n in zip(texts, found, ends, lengths)]
-            kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+            scores, p, lengths = scorer(texts)
+            parts = np.split(p, np.cumsum(lengths)[:-1]) if texts else []
+            spans = [_spans(t, q) if (q >= SPAN_PROBABILITY).any() else [] for t, q in zip(texts, parts)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), pa.array(spans, kind)], names=["doc_id", "score", "spans"])
 
-    schema = "doc_id long, score double, spans array<struct<start:int,end:int>>"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, f"doc_id long, score double, spans {_SPANS}")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float) -> DataFrame:
+    """The documents that score below ``threshold``, with all their columns, where they are read."""
     if model is None:
-        return docs.select("doc_id", F.lit(0.0).alias("score"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema)
+        return docs
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = _Scorer(model)
+        for batch in batches:
+            scores, _, _ = scorer([t or "" for t in batch.column(at).to_pylist()])
+            yield batch.filter(pa.array(scores < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def held_out(doc_id: str = "doc_id"):
