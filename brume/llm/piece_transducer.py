@@ -13,7 +13,8 @@ tropical semiring).
   one finite path, so a depth-first search finds the shortest one.
 
 The result is that of the SentencePiece library. No piece reaches over the start of a word,
-so texts are encoded word by word, and a word met before is looked up.
+and in most models none holds both letters and punctuation, so texts are encoded run by run,
+and a run met before is looked up.
 """
 
 from __future__ import annotations
@@ -74,34 +75,69 @@ class PieceTransducer:
             else:
                 self.surface.append(b"")
         self.longest = max(map(len, self.ids), default=1)
-        #: The longest piece that begins with two given characters.
-        self.reach: dict[str, int] = {}
+        #: The pieces as an automaton: character to next state; final states hold the key "".
+        self.arcs: dict = {}
         for piece in self.ids:
-            self.reach[piece[:2]] = max(len(piece), self.reach.get(piece[:2], 1))
-        inner = any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.word = re.compile(r".+" if inner else rf"{SPACE}*[^{SPACE}]+|{SPACE}+", re.S)
+            state = self.arcs
+            for char in piece:
+                state = state.setdefault(char, {})
+            state[""] = {}
+        self.word = self._word_pattern()
         self.rarest = max(self.weights.values(), default=0.0)
+        self.halves: dict[str, tuple[str, str] | None] = {}
         self.stable: dict[tuple[str, str], bool] = {}
         self.words = _Words(self._encode_bpe if self.bpe else self._encode_unigram)
 
-    def _merge(self, text: str) -> list[str]:
-        """The pieces left when neighbours are merged, best first, leftmost on ties."""
-        parts = list(text)
-        while True:
+    def _word_pattern(self) -> re.Pattern:
+        """Matches the longest runs that no piece reaches over."""
+        if any(SPACE in p.lstrip(SPACE) for p in self.ids):
+            return re.compile(r".+", re.S)
+        # Latin letters and digits part from other marks, where the pieces allow it.
+        letter, mark = r"[0-9A-Za-z\u00c0-\u024f]", rf"[^\w{SPACE}]"
+        if any(re.search(f"{letter}{mark}|{mark}{letter}", p) for p in self.ids):
+            return re.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        parted = rf"{letter}++(?={mark}|{SPACE}|\Z)|{mark}++(?={letter}|{SPACE}|\Z)"
+        return re.compile(rf"{SPACE}*(?:{parted}|[^{SPACE}]+)|{SPACE}+")
+
+    def _halves(self, piece: str) -> tuple[str, str] | None:
+        """The two pieces whose merge makes this one, if merging neighbours, best first and leftmost on ties, leads there."""
+        if piece in self.halves:
+            return self.halves[piece]
+        parts = list(piece)
+        while len(parts) > 2:
             best = min(
                 ((self.weights[m], i) for i in range(len(parts) - 1) if (m := parts[i] + parts[i + 1]) in self.ids),
                 default=None,
             )
             if best is None:
-                return parts
+                break
             parts[best[1] : best[1] + 2] = [parts[best[1]] + parts[best[1] + 1]]
+        found = self.halves[piece] = (parts[0], parts[1]) if len(parts) == 2 else None
+        return found
 
     def _is_stable(self, left: str, right: str) -> bool:
-        """Whether merging leaves exactly these two pieces of their joint text."""
+        """Whether merging leaves exactly these two pieces of their joint text.
+
+        Goes back from the finished pieces, undoing the later merge each time: the pieces that
+        meet at the border must not have had a better merge with each other before that.
+        """
         if len(self.stable) >= REMEMBERED:
             self.stable.clear()
-        found = self.stable[left, right] = self._merge(left + right) == ([left, right] if left else [right])
-        return found
+        key = left, right
+        weights, limit, tie = self.weights, float("inf"), False
+        good = all(len(p) < 2 or self._halves(p) for p in key)
+        while good and left:
+            joint = weights.get(left + right)
+            if joint is not None and (joint < limit or tie and joint == limit):
+                good = False
+            elif len(left) > 1 and (len(right) < 2 or weights[left] > weights[right]):
+                limit, tie, left = weights[left], False, self._halves(left)[1]
+            elif len(right) > 1:
+                limit, tie, right = weights[right], True, self._halves(right)[0]
+            else:
+                break
+        self.stable[key] = good
+        return good
 
     def _spell(self, char: str) -> list[int]:
         piece = self.ids.get(char)
@@ -112,26 +148,29 @@ class PieceTransducer:
 
         The way to a position is unique, so a position that led nowhere stays closed.
         """
-        ids, stable, reach = self.ids, self.stable, self.reach
-        path, closed, at, before, size = [], set(), 0, "", len(word)
-        end = size
+        ids, stable, arcs = self.ids, self.stable, self.arcs
+        path, closed, at, before, size, ends = [], set(), 0, "", len(word), None
+        waiting = []  # arcs not tried yet, by depth
         while at < size:
-            end = min(end, at + reach.get(word[at : at + 2], 1))
-            while end > at:
+            if ends is None:
+                ends, node, end = [at + 1], arcs.get(word[at]), at + 1
+                while node is not None and end < size:
+                    node, end = node.get(word[end]), end + 1
+                    if node is not None and "" in node:
+                        ends.append(end)
+            while ends:
+                end = ends.pop()
                 piece = word[at:end]
-                if end not in closed and (piece in ids or end == at + 1):
-                    known = stable.get((before, piece))
-                    if self._is_stable(before, piece) if known is None else known:
-                        break
-                end -= 1
-            if end > at:
-                path.append(piece)
-                at, before, end = end, piece, size
+                known = stable.get((before, piece))
+                if (self._is_stable(before, piece) if known is None else known) and end not in closed:
+                    path.append(piece)
+                    waiting.append(ends)
+                    at, before, ends = end, piece, None
+                    break
             else:
                 closed.add(at)
-                end = at - 1
                 at -= len(path.pop())
-                before = path[-1] if path else ""
+                before, ends = path[-1] if path else "", waiting.pop()
         return [i for piece in path for i in ([ids[piece]] if piece in ids else self._spell(piece))]
 
     def _encode_unigram(self, word: str) -> list[int]:

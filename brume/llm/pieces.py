@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,12 @@ def _read(path: str) -> bytes:
         return file.read()
 
 
+@lru_cache(maxsize=2)
+def _machine(model: bytes) -> PieceTransducer:
+    """The compiled model; a Python worker keeps it, and the words it knows, from task to task."""
+    return PieceTransducer(model)
+
+
 def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``piece_ids``, ``n_pieces`` and ``exact`` of every document.
 
@@ -36,7 +43,7 @@ def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
     model = _read(model_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine = PieceTransducer(model)
+        machine = _machine(model)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             packed = [machine.encode(t) for t in texts]
@@ -62,7 +69,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, ids: str = "piece_ids", o
     fields = [encoded.schema[c] for c in rest]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine = PieceTransducer(model)
+        machine = _machine(model)
         for batch in batches:
             *others, packed = batch.columns
             texts = [None if p is None else machine.decode(np.array(p, dtype=np.int32).tobytes()) for p in packed.to_pylist()]
