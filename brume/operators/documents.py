@@ -1,12 +1,11 @@
 """From landed documents to the clean reading table.
 
-The cleaning path is one lazy plan: latest copy per path, parse once into a
-variant, reject broken documents whole, explode the ``list`` entries, keep timed
-entries, flatten to the fourteen clean columns, and keep the last reading per
-(city, second).
+The cleaning path is one lazy plan: parse every copy where it is read, keep the
+typed values of the latest copy per path, reject broken documents whole, explode
+the ``list`` entries, keep timed entries, flatten to the fourteen clean columns,
+and keep the last reading per (city, second).
 
-Shuffles: finding repeated paths moves only path names; picking the latest copy
-moves only the copies of repeated paths (or, past a checked bound, every copy);
+Shuffles: picking the latest copy moves typed values, never the JSON text;
 keep-last moves the flat readings by their key. Every aggregation combines
 map-side, so a hot path or a hot city is reduced before it crosses the network.
 """
@@ -35,12 +34,6 @@ def latest_copies(raw: DataFrame) -> DataFrame:
     )
 
 
-# Largest number of repeated paths whose names are broadcast to split single
-# copies from repeated ones (about 100 bytes each). Beyond it, every copy is
-# shuffled by path instead.
-MAX_BROADCAST_PATHS = 200_000
-
-
 def _with_verdict(docs: DataFrame) -> DataFrame:
     """Adds the ``_meta``, ``list`` and entry variants, per-entry codes and the verdict to ``doc``."""
     return (
@@ -49,71 +42,42 @@ def _with_verdict(docs: DataFrame) -> DataFrame:
         .withColumn("entries", F.try_variant_get("doc", "$.list", "array<variant>"))
         .withColumn("codes", entry_codes("entries"))
         .withColumn("reason", rejection_reason())
-        .withColumn("accepted", F.col("reason").isNull())
     )
 
 
-def parse_copies(docs: DataFrame, keys: tuple[str, ...] = ("source_path",)) -> DataFrame:
-    """One parsed document per ``keys`` (the latest copy), with its verdict.
-
-    The JSON text is parsed inside the aggregation that picks the copy. The
-    optimizer treats parsing as cheap and would otherwise copy the parse into
-    every rule that reads the document; as an aggregate result it runs once.
-    """
-    pick = F.max(F.struct("landed_at", "body"))
-    agg = docs.groupBy(*keys).agg(pick.alias("_latest"), F.try_parse_json(pick.getField("body")).alias("doc"))
-    out = agg.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in ("landed_at", "body") if c not in keys],
-                     "doc")
-    return _with_verdict(out)
+_META = {"ville": ("ville", "string"), "pays": ("pays", "string"), "latitude": ("lat", "double"),
+         "longitude": ("lon", "double"), "collected_at": ("collected_at", "string")}
 
 
-def _parse_in_place(docs: DataFrame) -> DataFrame:
-    """Parses each row's body once, without a shuffle.
+def _typed_entry(entry: Column) -> Column:
+    measures = [F.try_variant_get(entry, f"$.components.{m}", "double").alias(m) for m in MEASURES]
+    return F.struct(F.try_variant_get(entry, "$.dt", "bigint").alias("dt"),
+                    F.try_variant_get(entry, "$.main.aqi", "int").alias("aqi"), *measures)
 
-    The parse is the output of a one-row generator: nothing above it can copy
-    the parse expression back into its own predicates or projections.
-    """
-    one = F.array(F.struct(F.try_parse_json("body").alias("doc")))
-    return _with_verdict(docs.select("source_path", "landed_at", "body", F.inline(one)))
 
+def parse_variant(docs: DataFrame, keys: tuple[str, ...] = ("source_path",)) -> DataFrame:
+    """Typed documents with their verdict, one per ``keys`` (the latest copy).
 
-def _spread_enough(docs: DataFrame) -> bool:
-    """Whether the input already arrives in at least as many partitions as the cluster has cores."""
-    return docs.rdd.getNumPartitions() >= docs.sparkSession.sparkContext.defaultParallelism
+    Accepts landed copies ``(source_path, landed_at, body)``; without ``landed_at``
+    every row must be a distinct path. Columns: ``source_path``, ``landed_at``,
+    ``reason`` (NULL when accepted), ``accepted``, the ``_meta`` values and
+    ``entries``, the typed ``list``.
 
-
-def parse_variant(docs: DataFrame, max_broadcast_paths: int = MAX_BROADCAST_PATHS) -> DataFrame:
-    """Parsed documents with their verdict, one per ``source_path`` (its latest copy).
-
-    Accepts landed copies ``(source_path, landed_at, body)``; without
-    ``landed_at`` every row must be a distinct path.
-
-    Input split into fewer partitions than the cluster has cores must be
-    shuffled anyway to use the cluster, so it is shuffled by path, which also
-    picks the latest copies. Otherwise, since most paths have a single copy,
-    only the path names are shuffled to find repeated ones; when their number is
-    within ``max_broadcast_paths`` (checked, so the broadcast is bounded),
-    single copies are parsed where they are read and only repeated copies are
-    shuffled. Beyond that bound every copy is shuffled by path.
+    The parse is the output of a one-row generator: the optimizer treats parsing as
+    cheap and would otherwise copy it into every rule that reads the document.
     """
     if "landed_at" not in docs.columns:
         docs = docs.withColumn("landed_at", F.lit(None).cast("timestamp"))
-    docs = docs.select("source_path", "landed_at", "body")
-    if not _spread_enough(docs):
-        return parse_copies(docs)
-    repeated = docs.groupBy("source_path").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("source_path")
-    n_repeated = repeated.count()
-    if n_repeated > max_broadcast_paths:
-        return parse_copies(docs)
-    if n_repeated == 0:
-        return _parse_in_place(docs)
-    names = F.broadcast(repeated)
-    single = _parse_in_place(docs.join(names, "source_path", "left_anti"))
-    return single.unionByName(parse_copies(docs.join(names, "source_path", "left_semi")))
-
-
-def _meta_field(name: str, kind: str) -> Column:
-    return F.when(F.col("accepted"), F.try_variant_get("meta", f"$.{name}", kind))
+    one = F.array(F.struct(F.try_parse_json("body").alias("doc")))
+    parsed = _with_verdict(docs.select("source_path", "landed_at", "body", F.inline(one)))
+    typed = parsed.select(
+        "source_path", "landed_at", F.xxhash64("body").alias("content"), "reason",
+        *[F.try_variant_get("meta", f"$.{field}", kind).alias(name) for name, (field, kind) in _META.items()],
+        F.transform("entries", _typed_entry).alias("entries"),
+    )
+    latest = F.max(F.struct(*[c for c in typed.columns if c not in keys])).alias("_latest")
+    return typed.groupBy(*keys).agg(latest).select(*keys, "_latest.*").drop("content").withColumn(
+        "accepted", F.col("reason").isNull())
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:
@@ -129,24 +93,14 @@ def parsed_summary(parsed: DataFrame) -> DataFrame:
     return parsed.select(
         "source_path",
         "accepted",
-        _meta_field("ville", "string").alias("ville"),
-        _meta_field("pays", "string").alias("pays"),
-        _meta_field("lat", "double").alias("latitude"),
-        _meta_field("lon", "double").alias("longitude"),
-        _meta_field("collected_at", "string").alias("collected_at"),
+        *[F.when(F.col("accepted"), F.col(name)).alias(name) for name in _META],
         F.when(F.col("accepted"), F.coalesce(F.size("entries"), F.lit(0))).cast("int").alias("n_entries"),
     )
 
 
 def rejects_of(parsed: DataFrame) -> DataFrame:
-    """``(source_path, reason)`` of the rejected documents of a parsed frame.
-
-    Selected through a generator rather than a filter: a filter on the verdict
-    would be pushed below the projection that computes it and evaluate the
-    rules again inside the predicate.
-    """
-    one = F.array(F.struct(F.col("source_path").alias("source_path"), F.col("reason").alias("reason")))
-    return parsed.select(F.inline(F.when(~F.col("accepted"), one)))
+    """``(source_path, reason)`` of the rejected documents of a parsed frame."""
+    return parsed.filter(~F.col("accepted")).select("source_path", "reason")
 
 
 def reject_documents(docs: DataFrame) -> DataFrame:
@@ -165,23 +119,10 @@ def explode_measurements(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFr
 
 def explode_parsed(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """``explode_measurements`` over documents already parsed by ``parse_variant``."""
-    exploded = parsed.select(
-        "source_path", *carry,
-        F.try_variant_get("meta", "$.ville", "string").alias("ville"),
-        F.try_variant_get("meta", "$.pays", "string").alias("pays"),
-        F.try_variant_get("meta", "$.lat", "double").alias("latitude"),
-        F.try_variant_get("meta", "$.lon", "double").alias("longitude"),
+    return parsed.select(
+        "source_path", *carry, "ville", "pays", "latitude", "longitude",
         F.posexplode(F.when(F.col("accepted"), F.col("entries"))).alias("pos", "e"),
-    )
-    measures = [F.try_variant_get("e", f"$.components.{m}", "double").alias(m) for m in MEASURES]
-    return exploded.select(
-        "source_path", *carry,
-        F.col("pos").cast("int").alias("pos"),
-        "ville", "pays", "latitude", "longitude",
-        F.try_variant_get("e", "$.dt", "bigint").alias("dt"),
-        F.try_variant_get("e", "$.main.aqi", "int").alias("aqi"),
-        *measures,
-    )
+    ).select("source_path", *carry, "pos", "ville", "pays", "latitude", "longitude", "e.*")
 
 
 def outcomes(parsed: DataFrame) -> DataFrame:
@@ -193,25 +134,16 @@ def outcomes(parsed: DataFrame) -> DataFrame:
     columns, so a job that needs both rejects and readings can cache this
     instead of the much wider parsed documents.
     """
-    items = F.when(F.col("accepted"), F.col("entries")).otherwise(F.array(F.lit(None).cast("variant")))
-    exploded = parsed.select(
-        "source_path", "reason",
-        F.try_variant_get("meta", "$.ville", "string").alias("ville"),
-        F.try_variant_get("meta", "$.pays", "string").alias("pays"),
-        F.try_variant_get("meta", "$.lat", "double").alias("latitude"),
-        F.try_variant_get("meta", "$.lon", "double").alias("longitude"),
-        F.posexplode(items).alias("pos", "e"),
-    )
+    nothing = F.array(F.lit(None).cast(parsed.schema["entries"].dataType.elementType))
+    items = F.when(F.col("accepted"), F.col("entries")).otherwise(nothing)
+    located = [F.when(F.col("accepted"), F.col(c)).alias(c) for c in ("ville", "pays", "latitude", "longitude")]
+    exploded = parsed.select("source_path", "reason", *located, F.posexplode(items).alias("pos", "e"))
     rejected = F.col("reason").isNotNull()
-    dt = F.try_variant_get("e", "$.dt", "bigint")
-    located = [F.when(~rejected, F.col(c)).alias(c) for c in ("ville", "pays", "latitude", "longitude")]
-    measures = [F.try_variant_get("e", f"$.components.{m}", "double").alias(m) for m in MEASURES]
-    flat = exploded.select(
-        "source_path", "reason", F.when(~rejected, F.col("pos").cast("int")).alias("pos"), *located,
-        dt.alias("dt"), epoch_to_iso(dt).alias("timestamp_utc"),
-        F.try_variant_get("e", "$.main.aqi", "int").alias("aqi"), *measures,
+    return exploded.filter(rejected | F.col("e.dt").isNotNull()).select(
+        "source_path", "reason", F.when(~rejected, F.col("pos")).alias("pos"),
+        "ville", "pays", "latitude", "longitude", epoch_to_iso("e.dt").alias("timestamp_utc"),
+        "e.aqi", *[f"e.{m}" for m in MEASURES],
     )
-    return flat.filter(rejected | F.col("dt").isNotNull()).drop("dt")
 
 
 def filter_timed(entries: DataFrame) -> DataFrame:
@@ -237,16 +169,9 @@ def readings_of(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return flatten_measurements(filter_timed(explode_parsed(parsed, carry)), carry)
 
 
-def union_feeds(snapshots: DataFrame, history: DataFrame) -> DataFrame:
-    """Bag union of snapshot and history readings; duplicates stay for keep-last."""
-    return snapshots.unionByName(history, allowMissingColumns=True)
-
-
-def split_feeds(flat: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Readings of snapshot documents and of history documents, by path."""
-    snap = flat.filter(F.col("source_path").contains("_current_"))
-    hist = flat.filter(F.col("source_path").contains("_history_"))
-    return snap, hist
+def union_feeds(flat: DataFrame) -> DataFrame:
+    """Readings of snapshot and history documents as one bag; duplicates stay for keep-last."""
+    return flat.filter(F.col("source_path").rlike("_(current|history)_"))
 
 
 def dedup_keep_last(flat: DataFrame, keys: tuple[str, ...] = ("ville", "timestamp_utc"),

@@ -194,15 +194,13 @@ def flatten_measurements(spark: SparkSession, folder: str) -> DataFrame:
 def union_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot readings followed by history readings, as a bag."""
     use_utc(spark)
-    snap, hist = D.split_feeds(D.readings_of(_parsed(spark, folder)))
-    return D.union_feeds(snap, hist)
+    return D.union_feeds(D.readings_of(_parsed(spark, folder)))
 
 
 def dedup_keep_last(spark: SparkSession, folder: str) -> DataFrame:
     """The last reading per city and exact second."""
     use_utc(spark)
-    snap, hist = D.split_feeds(D.readings_of(_parsed(spark, folder)))
-    return D.dedup_keep_last(D.union_feeds(snap, hist))
+    return D.dedup_keep_last(D.union_feeds(D.readings_of(_parsed(spark, folder))))
 
 
 def epoch_to_iso(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -16,8 +16,8 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    A cluster sets it; only when it is unset (a local session, a test) a private
-    folder is made and registered, so that ``DataFrame.checkpoint`` works.
+    A cluster must set it, since its machines share no local folders. Only a local
+    session gets a private folder of its own when it is unset.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -26,6 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
+    if not configured and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="brume-checkpoint-")
     sc.setCheckpointDir(configured)
@@ -36,3 +38,13 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's outputs, below the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/brume-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Writes ``df`` once below the shared checkpoint folder and reads it back.
+
+    Unlike a cache, the table outlives lost executors and is never matched by a later query.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -85,11 +85,9 @@ def write_clean_csv(clean: DataFrame, export_root: str) -> str | None:
     """Writes the clean rows as CSV in export order under a new version; returns its path.
 
     Part files are range-partitioned by (instant text, city), so reading them in
-    name order gives the export order. With no rows nothing is written and
-    ``None`` is returned: the earlier export stays current.
+    name order gives the export order. With no rows nothing is committed
+    and ``None`` is returned: the earlier export stays current.
     """
-    if clean.isEmpty():
-        return None
     spark = clean.sparkSession
     ordered = clean.select(*schemas.CLEAN_COLUMNS).orderBy(
         F.col("timestamp_utc").asc(), F.col("ville").asc_nulls_last()
@@ -97,6 +95,8 @@ def write_clean_csv(clean: DataFrame, export_root: str) -> str | None:
     version = versions.new_version()
     path = versions.version_path(export_root, version)
     ordered.write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
+    if read_clean_csv(spark, path).isEmpty():
+        return None
     versions.commit(spark, export_root, version, {"clean_csv": -1})
     return path
 

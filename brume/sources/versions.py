@@ -36,11 +36,18 @@ def commit(spark: SparkSession, root: str, version: str, counts: dict[str, int])
     df.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/commits")
 
 
+def missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was ever written there; any other failure must stop the job."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The greatest committed version, or ``None`` when nothing was committed."""
     try:
         log = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root.rstrip('/')}/commits")
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if missing(error):
+            return None
+        raise
     row = log.agg(F.max("version").alias("v")).first()
     return None if row is None else row["v"]

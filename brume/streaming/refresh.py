@@ -15,7 +15,9 @@ coordinates follow its latest instant; nothing is deleted.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import json
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,7 @@ from brume.functions.timefmt import parse_utc_timestamp
 from brume.operators import audit
 from brume.operators import documents as D
 from brume.operators import star as S
+from brume.session import materialize
 from brume.sources import versions
 from brume.sources.star_store import Star, StarStore
 
@@ -35,7 +38,7 @@ WINNER_FIELDS = [
     ("ville", T.StringType()), ("timestamp_utc", T.TimestampType()), ("source_path", T.StringType()),
     ("landed_at", T.TimestampType()), ("pos", T.IntegerType()), ("pays", T.StringType()),
     ("latitude", T.DoubleType()), ("longitude", T.DoubleType()), ("aqi", T.IntegerType()),
-    *[(m, T.DoubleType()) for m in schemas.MEASURES], ("batch_id", T.LongType()),
+    *[(m, T.DoubleType()) for m in schemas.MEASURES], ("fold", T.LongType()),
 ]
 WINNERS = T.StructType([T.StructField(n, t, True) for n, t in WINNER_FIELDS])
 WINNER_COLUMNS = [n for n, _ in WINNER_FIELDS]
@@ -68,40 +71,48 @@ class RefreshState:
             return self.spark.createDataFrame([], WINNERS)
         try:
             return self.spark.read.schema(WINNERS).parquet(f"{versions.version_path(self.root, version)}/winners")
-        except AnalysisException:
-            return self.spark.createDataFrame([], WINNERS)
+        except AnalysisException as error:
+            if versions.missing(error):
+                return self.spark.createDataFrame([], WINNERS)
+            raise
 
-    def batch_done(self, batch_id: int) -> bool:
+    def batch_done(self, batch_id: int, stream: str = "") -> bool:
         try:
             log = self.spark.read.parquet(f"{self.root}/commits")
-        except AnalysisException:
-            return False
-        return not log.filter(F.col("part") == f"batch:{batch_id}").isEmpty()
-
-    def fold(self, docs: DataFrame, batch_id: int) -> None:
-        """Folds one micro-batch of landed copies into a new committed version."""
-        if self.batch_done(batch_id):
+        except AnalysisException as error:
+            if versions.missing(error):
+                return False
+            raise
+        return not log.filter(F.col("part") == f"batch:{stream}:{batch_id}").isEmpty()
+
+    def fold(self, docs: DataFrame, batch_id: int, stream: str = "") -> None:
+        """Folds one micro-batch of landed copies into a new committed version.
+
+        ``stream`` names the checkpoint that counts the batches: a new checkpoint
+        starts at 0 again, and its batches must not pass for finished ones.
+        """
+        if self.batch_done(batch_id, stream):
             return
         prior = self.store.current()
         old = self.winners()
         version = versions.new_version()
         base = versions.version_path(self.root, version)
+        mark = time.time_ns()
 
         copies = docs.select("source_path", "landed_at", "body")
-        parsed = D.parse_copies(copies, keys=("source_path", "landed_at")).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = materialize(D.parse_variant(copies, keys=("source_path", "landed_at")), "parsed-batch")
         D.rejects_of(parsed).withColumn("batch_id", F.lit(batch_id)).write.mode(
             "errorifexists").parquet(f"{base}/rejects")
         flat = D.readings_of(parsed, carry=("landed_at",)).filter(F.col("ville").isNotNull())
         flat = flat.withColumn("timestamp_utc", parse_utc_timestamp("timestamp_utc"))
-        incoming = flat.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*WINNER_COLUMNS)
+        incoming = flat.withColumn("fold", F.lit(mark)).select(*WINNER_COLUMNS)
         both = old.unionByName(incoming)
         payload = [c for c in WINNER_COLUMNS if c not in ("ville", "timestamp_utc", *ORIGIN)]
         best = F.max(F.struct(*ORIGIN, *payload)).alias("_w")
         merged = both.groupBy("ville", "timestamp_utc").agg(best).select(
             "ville", "timestamp_utc", *[F.col(f"_w.{c}").alias(c) for c in (*ORIGIN, *payload)])
         winners = self._stage_winners(merged, version)
-        parsed.unpersist()
-        changed = winners.filter(F.col("batch_id") == batch_id).drop("batch_id")
+        changed = winners.filter(F.col("fold") == mark).drop("fold")
 
         touched = changed.select("ville", "pays").distinct()
         located = winners.join(touched, [winners.ville.eqNullSafe(touched.ville),
@@ -117,7 +128,7 @@ class RefreshState:
         staged = {"dim_ville": dim_ville, "dim_temps": dim_temps, "fact_aqi": fact_aqi}
         audit.assert_valid(staged)
         counts = {n: t.count() for n, t in staged.items()}
-        counts[f"batch:{batch_id}"] = 0
+        counts[f"batch:{stream}:{batch_id}"] = 0
         versions.commit(self.spark, self.root, version, counts)
 
 
@@ -133,7 +144,12 @@ def start_refresh(spark: SparkSession, landing_dir: str, state_root: str, checkp
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(landing_dir)
-    writer = stream.writeStream.foreachBatch(lambda df, batch_id: state.fold(df, batch_id)).option(
+
+    def fold(docs: DataFrame, batch_id: int) -> None:
+        named = json.loads(spark.read.text(f"{checkpoint_dir}/metadata").first()[0])["id"]
+        state.fold(docs, batch_id, named)
+
+    writer = stream.writeStream.foreachBatch(fold).option(
         "checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

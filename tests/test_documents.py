@@ -176,6 +176,13 @@ def test_landed_files_scan_one_document_per_file(spark, scratch):
     assert got["New_York/New_York_history_2026-05-11.json"] == '{"list":[]}'
     clean = D.clean_table(docs).collect()
     assert len(clean) == 1 and clean[0].ville == "Paris"
+    assert D.reject_documents(docs).first().source_path == "New_York/New_York_current_20260725T082207Z.json"
+
+    (root / "A+B %20").mkdir()
+    (root / "A+B %20" / "x+y.json").write_text("{}", encoding="utf-8")
+    assert "A+B %20/x+y.json" in {r.source_path for r in read_landed_files(spark, str(root)).collect()}
+    (root / "empty").mkdir()
+    assert read_landed_files(spark, str(root / "empty")).count() == 0
 
 
 def test_daily_coverage_counts_hours(spark):
@@ -192,14 +199,11 @@ def test_daily_coverage_counts_hours(spark):
     assert got[dt.date(2026, 1, 2)].hours_covered == 1 and len(got) == 2
 
 
-def test_split_and_shuffled_parsing_agree(spark, data_dir):
-    cores = spark.sparkContext.defaultParallelism
-    raw = spark.read.parquet(os.path.join(data_dir, "odd", "raw_documents.parquet")).repartition(cores + 1)
-    split = D.parse_variant(raw).select("source_path", "landed_at", "accepted", "reason")
-    shuffled = D.parse_variant(raw, max_broadcast_paths=0).select("source_path", "landed_at", "accepted", "reason")
-    a, b = split.collect(), shuffled.collect()
-    assert len(a) == raw.select("source_path").distinct().count()
-    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+def test_bodies_are_read_once_and_not_exchanged(spark, data_dir):
+    raw = spark.read.parquet(os.path.join(data_dir, "odd", "raw_documents.parquet"))
+    plan = D.clean_table(raw)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "body" in line]
 
 
 def test_one_pass_outcomes_equal_separate_results(spark, data_dir):

@@ -41,3 +41,35 @@ def test_sorted_clean_table_is_numbered_in_export_order(spark, data_dir):
     assert [r.seq for r in rows] == list(range(1, len(rows) + 1))
     keys = [(r.timestamp_utc, r.ville is None, r.ville or "") for r in rows]
     assert keys == sorted(keys)
+
+
+def test_second_run_in_a_session_reads_what_arrived_since(spark, data_dir, scratch):
+    """A file copied in from outside Spark appears in the next rebuild and the next load."""
+    import shutil
+
+    from brume.plans import clean, load
+    from brume.sources.clean_export import scan_clean_csv_lines
+    from brume.sources.star_store import StarStore, empty_star
+
+    def grown(name, run):
+        folder = os.path.join(scratch, name)
+        halves = spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{name}.parquet")).randomSplit([0.5, 0.5], 1)
+        os.makedirs(folder)
+        counts = []
+        for i, half in enumerate(halves):
+            half.coalesce(1).write.parquet(f"{folder}-{i}")
+            (file,) = [f for f in os.listdir(f"{folder}-{i}") if f.endswith(".parquet")]
+            shutil.copy(os.path.join(f"{folder}-{i}", file), folder)
+            counts.append(run(spark.read.parquet(folder)))
+        return counts
+
+    def loaded(lines):
+        store = StarStore(spark, os.path.join(scratch, f"star-{lines.count()}"))
+        rows = scan_clean_csv_lines(lines)
+        load.load_star(rows, empty_star(spark), store, order=("file_name", "line_no"), stop_after_dimensions=True)
+        load.load_star(rows, empty_star(spark), store, order=("file_name", "line_no"))
+        return store.current().fact_aqi.count()
+
+    for before, after in (grown("raw_documents", lambda raw: clean.rebuild_clean(raw).clean.count()),
+                          grown("clean_csv_lines", loaded)):
+        assert 0 < before < after

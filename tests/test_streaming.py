@@ -88,6 +88,17 @@ def test_replayed_batch_is_skipped(spark, data_dir, scratch):
     assert state.store.current().fact_aqi.count() == n
 
 
+def test_new_checkpoint_on_existing_state_loads_new_documents(spark, data_dir, scratch):
+    raw_path = os.path.join(data_dir, "sf0.001", "raw_documents.parquet")
+    state_root = os.path.join(scratch, "state")
+    refresh.RefreshState(spark, state_root).seed(empty_star(spark))
+    for i, piece in enumerate(_pieces(spark, raw_path, None, 2)):
+        landing = os.path.join(scratch, f"landing-{i}")
+        piece.write.parquet(landing)
+        refresh.start_refresh(spark, landing, state_root, os.path.join(scratch, f"ckpt-{i}")).awaitTermination()
+    assert set(_facts(spark, state_root)) == set(_expected(raw_path))
+
+
 def test_response_landing_stream(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.001")
     responses = spark.read.parquet(os.path.join(folder, "responses.parquet"))
