@@ -63,7 +63,9 @@ class Signatures:
     groups hold the same elements in both sets, and a group's content is its signature.
     Groups with fewer than two elements say little, so they are left out where a set has
     enough others; a set that has not is dealt again by another hash. Of two similar sets,
-    the one that needs fewer tries finds a full group that the other has too.
+    the one that needs fewer tries finds a full group that the other has too. Of the full
+    groups, in their order, a set needs one more than can differ: the first that two similar
+    sets share comes behind groups that differ, in both.
     """
 
     percent: int
@@ -100,6 +102,8 @@ class Signatures:
                 counts = np.diff(np.r_[starts, len(items)])
                 full = counts > 1
                 enough = full.sum() > apart
+                if enough:  # the rest would never be the first that two similar sets share
+                    full[np.flatnonzero(full)[apart + 1 :]] = False
                 label = group[order][starts]
                 content = np.add.reduceat(stirred[order], starts)
                 if seed == _SEEDS:
