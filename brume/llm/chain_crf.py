@@ -8,6 +8,7 @@ so one number per word is passed along the chain in either direction.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Sequence
 
 import numpy as np
@@ -15,9 +16,12 @@ import numpy as np
 #: Size of the hashed feature table.
 SLOTS = 1 << 18
 PREFIXES = (4, 5, 6, 7, 8)
+_MOST = 1 + len(PREFIXES)
 REMEMBERED = 400_000
 #: Chains are cut into blocks that run side by side.
 _BLOCK = 1024
+#: Words that training sums over at once.
+_PIECE = 1 << 18
 
 
 def features(word: str) -> list[int]:
@@ -69,39 +73,79 @@ def marginals(emission: np.ndarray, lengths: Sequence[int], trans: np.ndarray) -
     return 1 / (1 + np.exp(-np.clip(ahead + emission + behind, -60, 60))), ahead, behind
 
 
-def train(words: Sequence[Sequence[str]], marked: Sequence[np.ndarray], rounds: int = 25, ridge: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+class Vocabulary(dict):
+    """Numbers words by first sight and keeps the slots of each, ``_MOST`` to a word."""
+
+    def __init__(self):
+        super().__init__()
+        self._slots = array("i")
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        found = features(word)
+        self._slots.extend(found + [SLOTS] * (_MOST - len(found)))
+        return number
+
+    def slots(self) -> np.ndarray:
+        """One row per word; slot ``SLOTS`` stands for no feature."""
+        return np.array(self._slots, np.int32).reshape(-1, _MOST)
+
+
+def _pieces(chains: Sequence[np.ndarray], marked: Sequence[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Whole chains joined up to about ``_PIECE`` words: word numbers, marks, and chain lengths."""
+    lengths = np.array([len(c) for c in chains])
+    piece = np.cumsum(lengths) // _PIECE
+    cuts = [np.flatnonzero(piece == n) for n in np.unique(piece)]
+    joined = [(np.concatenate([chains[i] for i in own]), np.concatenate([marked[i] for i in own]), lengths[own]) for own in cuts]
+    return [(ids, marks, own[own > 0]) for ids, marks, own in joined if len(ids)]
+
+
+def _followers(lengths: np.ndarray) -> np.ndarray:
+    """Positions of all words but the first of each chain."""
+    return np.delete(np.arange(lengths.sum()), np.r_[0, np.cumsum(lengths)[:-1]])
+
+
+def word_emissions(slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Log ratio of each word of a vocabulary; ``weights`` end with the bias."""
+    return weights[-1] + np.append(weights[:-1], 0.0)[slots].sum(axis=1)
+
+
+def train(
+    chains: Sequence[np.ndarray], marked: Sequence[np.ndarray], slots: np.ndarray, rounds: int = 25, ridge: float = 1.0
+) -> tuple[np.ndarray, np.ndarray]:
     """Feature weights and transitions that maximise the penalised likelihood of the marks.
 
-    Steps follow the gradient, scaled by each feature's share of the curvature.
+    ``chains`` hold word numbers, ``slots`` the features of each number. Steps follow the
+    gradient, scaled by each feature's share of the curvature. Sums run over one piece of
+    the chains after another, so that memory hardly grows with them.
     """
-    chains = [(w, m) for w, m in zip(words, marked) if len(w)]
-    known: dict[str, int] = {}
-    ids = np.array([known.setdefault(w, len(known)) for chain, _ in chains for w in chain])
-    slots = [features(w) for w in known]
-    owner = np.repeat(np.arange(len(slots)), [len(s) for s in slots])
-    slot = np.concatenate([np.array(s) for s in slots])
-    truth = np.concatenate([m for _, m in chains]).astype(float)
-    lengths = [len(c) for c, _ in chains]
-    inside = np.ones(len(ids), bool)
-    inside[np.r_[0, np.cumsum(lengths)[:-1]]] = False
-    inside = np.flatnonzero(inside)
-    spread = 1.0 + len(PREFIXES)
-    seen = np.bincount(slot, np.bincount(ids)[owner], SLOTS)
+    pieces, size, flat = _pieces(chains, marked), len(slots), slots.ravel()
+
+    def by_slot(values: np.ndarray) -> np.ndarray:
+        return np.bincount(flat, np.repeat(values, _MOST), SLOTS + 1)[:SLOTS]
+
+    seen = by_slot(sum(np.bincount(ids, minlength=size) for ids, _, _ in pieces)) > 0
     weights, trans = np.zeros(SLOTS), np.zeros((2, 2))
-    bias = np.log((truth.sum() + 1) / (len(truth) + 2))
+    bias = np.log((sum(m.sum() for _, m, _ in pieces) + 1) / (sum(len(m) for _, m, _ in pieces) + 2))
     hits = np.zeros((2, 2))
-    np.add.at(hits, (truth[inside - 1].astype(int), truth[inside].astype(int)), 1)
+    for _, marks, lengths in pieces:
+        inside = _followers(lengths)
+        hits += np.bincount(2 * marks[inside - 1] + marks[inside], minlength=4).reshape(2, 2)
     for _ in range(rounds):
-        emission = (bias + np.bincount(owner, weights[slot], len(slots)))[ids]
-        p, ahead, behind = marginals(emission, lengths, trans)
-        miss = np.bincount(ids, truth - p, len(slots))
-        curve = np.bincount(ids, np.maximum(p * (1 - p), 0.02), len(slots))
-        gradient = np.bincount(slot, miss[owner], SLOTS) - ridge * weights
-        weights += gradient / (spread * np.bincount(slot, curve[owner], SLOTS) + ridge) * (seen > 0)
-        before, after = (ahead + emission)[inside - 1], (emission + behind)[inside]
-        pairs = np.exp(np.clip(np.stack([0 * before, after, before, before + after]) + trans.reshape(4, 1), -60, 60))
-        expected = (pairs / pairs.sum(0)).sum(1).reshape(2, 2)
-        step = np.log((hits + 5) / (expected + 5))
+        scores = word_emissions(slots, np.append(weights, bias))
+        miss, curve, expected = np.zeros(size), np.zeros(size), np.zeros(4)
+        for ids, marks, lengths in pieces:
+            emission = scores[ids]
+            p, ahead, behind = marginals(emission, lengths, trans)
+            miss += np.bincount(ids, marks - p, size)
+            curve += np.bincount(ids, np.maximum(p * (1 - p), 0.02), size)
+            inside = _followers(lengths)
+            before, after = (ahead + emission)[inside - 1], (emission + behind)[inside]
+            pairs = np.exp(np.clip(np.stack([0 * before, after, before, before + after]) + trans.reshape(4, 1), -60, 60))
+            expected += (pairs / pairs.sum(0)).sum(1)
+        gradient = by_slot(miss) - ridge * weights
+        weights += gradient / (_MOST * by_slot(curve) + ridge) * seen
+        step = np.log((hits + 5) / (expected.reshape(2, 2) + 5))
         trans = np.clip(trans + 0.3 * (step - step[0, 0]), -3, 3)
     weights[features("")] = 0
     return np.append(weights, bias), trans

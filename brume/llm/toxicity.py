@@ -9,7 +9,6 @@ marginals: how many toxic words are expected, and how dense they are.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brume.llm.chain_crf import Emissions, features, marginals, train
+from brume.llm.chain_crf import SLOTS, Emissions, Vocabulary, marginals, train, word_emissions
 
 #: The model is fitted on at most this many labelled documents of either label, drawn by
 #: hash, and on at most so many words.
@@ -61,17 +60,15 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.5) -> np.ndarray:
     return w
 
 
-def _telling_slots(words: list[list[str]], toxic: np.ndarray) -> set[int]:
-    """Features at least four times as frequent in toxic documents, and not by chance."""
-    inside, outside = Counter(), Counter()
-    for chain, is_toxic in zip(words, toxic):
-        (inside if is_toxic else outside).update({s for w in set(chain) for s in features(w)})
+def _telling_slots(chains: list[np.ndarray], toxic: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Marks features at least four times as frequent in toxic documents, and not by chance."""
+    inside, outside = np.zeros(SLOTS + 1), np.zeros(SLOTS + 1)
+    for chain, is_toxic in zip(chains, toxic):
+        (inside if is_toxic else outside)[np.unique(slots[chain])] += 1
     n, m = toxic.sum(), (~toxic).sum()
-    telling = set()
-    for slot, count in inside.items():
-        rate, base = count / n, (outside[slot] + 0.5) / m
-        if count >= 3 and rate > 4 * base and count - n * base > 3 * np.sqrt(n * base + 0.5):
-            telling.add(slot)
+    rate, base = inside / n, (outside + 0.5) / m
+    telling = (inside >= 3) & (rate > 4 * base) & (inside - n * base > 3 * np.sqrt(n * base + 0.5))
+    telling[SLOTS] = False
     return telling
 
 
@@ -86,32 +83,30 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
         labels.where("toxic = 0").orderBy(draw).limit(2 * TRAINING_ROWS)
     )
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id")
-    words, toxic, seen, total = [], [], set(), 0
+    vocabulary, chains, toxic, seen, total = Vocabulary(), [], [], set(), 0
     for row in rows.orderBy(draw).select("text", "toxic").toLocalIterator():
         key = hash(row["text"])
         if row["text"] and key not in seen and total < TRAINING_WORDS:
             seen.add(key)
-            words.append(_WORD.findall(row["text"]))
+            chains.append(np.array([vocabulary[w] for w in _WORD.findall(row["text"])], np.int32))
             toxic.append(row["toxic"] == 1)
-            total += len(words[-1])
+            total += len(chains[-1])
+    slots = vocabulary.slots()
+    del vocabulary
     label = np.array(toxic, dtype=bool)
     if not label.any() or label.all():
         return None
     # Two thirds teach the tagger; the rest, new to it, teaches the score.
-    teach = np.arange(len(words)) % 3 < 2
+    teach = np.arange(len(chains)) % 3 < 2
     if not (label & teach).any() or not (label & ~teach).any():
         teach[:] = True
-    tagged = [w for w, t in zip(words, teach) if t]
-    telling = _telling_slots(tagged, label[teach])
-    marks = [
-        np.array([is_toxic and not telling.isdisjoint(features(w)) for w in chain], dtype=bool)
-        for chain, is_toxic in zip(tagged, label[teach])
-    ]
-    weights, transitions = train(tagged, marks)
-    rest = np.flatnonzero(~teach) if not teach.all() else np.arange(len(words))
-    emissions = Emissions(weights)
-    lengths = [len(words[i]) for i in rest]
-    p, _, _ = marginals(np.array([emissions[w] for i in rest for w in words[i]]), lengths, transitions)
+    tagged = [c for c, t in zip(chains, teach) if t]
+    telling = _telling_slots(tagged, label[teach], slots)
+    marks = [telling[slots[c]].any(axis=1) & is_toxic for c, is_toxic in zip(tagged, label[teach])]
+    weights, transitions = train(tagged, marks, slots)
+    rest = np.flatnonzero(~teach) if not teach.all() else np.arange(len(chains))
+    lengths = [len(chains[i]) for i in rest]
+    p, _, _ = marginals(word_emissions(slots, weights)[np.concatenate([chains[i] for i in rest])], lengths, transitions)
     return ToxicityModel(weights, transitions, _logistic(_evidence(p, lengths), label[rest].astype(float)))
 
 
