@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ TRAINING_WORDS = 2_500_000
 THRESHOLD = 0.3
 #: Words from this probability on are reported as spans.
 SPAN_PROBABILITY = 0.5
+#: Bytes of text that are split into words at once; words take many times the memory of their text.
+_PORTION = 1 << 22
 _SPANS = "array<struct<start:int,end:int>>"
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -139,6 +142,15 @@ class _Scorer:
         return 1 / (1 + np.exp(-np.clip(_evidence(p, lengths) @ self.model.score, -30, 30))), p, lengths
 
 
+def _portions(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``_PORTION`` bytes in the column number ``text``."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // _PORTION)) + 1
+        for start, end in zip(np.r_[0, cuts], np.r_[cuts, batch.num_rows]):
+            yield batch.slice(start, end - start)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``spans`` (start, end) of every document.
 
@@ -149,7 +161,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer, kind = _Scorer(model), pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        for batch in batches:
+        for batch in _portions(batches, 1):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             scores, p, lengths = scorer(texts)
             parts = np.split(p, np.cumsum(lengths)[:-1]) if texts else []
@@ -167,7 +179,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float) -
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(model)
-        for batch in batches:
+        for batch in _portions(batches, at):
             scores, _, _ = scorer([t or "" for t in batch.column(at).to_pylist()])
             yield batch.filter(pa.array(scores < threshold))
 

@@ -1,7 +1,9 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 
+from brume.llm import toxicity
 from brume.llm.chain_crf import marginals
 from brume.llm.toxicity import THRESHOLD, held_out, score_toxicity, toxicity_report, train_toxicity
 
@@ -31,6 +33,15 @@ def test_marginals_do_not_depend_on_block_limits():
     assert np.allclose(both[300:], marginals(emission, [5000], trans)[0])
 
 
+def test_portions_keep_every_row_in_order(monkeypatch):
+    monkeypatch.setattr(toxicity, "_PORTION", 10)
+    texts = ["a" * 25, None, "", "bcd", "é" * 6, "e", "f" * 9]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(7)), "text": texts})
+    parts = list(toxicity._portions(iter([batch, batch.slice(0, 0)]), 1))
+    assert pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
+    assert len(parts) > 3
+
+
 def test_held_out_accuracy(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
