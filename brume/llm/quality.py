@@ -27,8 +27,8 @@ from brume.llm.word_grams import ORDER, START, Sequences, chunks, gram_keys, gra
 #: plus a margin for what the trusted texts don't show.
 QUANTILE = 0.99
 MARGIN = 1.05
-#: Languages with fewer trusted texts than this share one limit.
-LEAST_TRUSTED = 100
+#: In each language's limit, that of all languages weighs as much as so many trusted texts.
+COMMON_TEXTS = 100
 #: The mean over few words varies by chance, so the limit of a text of n words is higher by
 #: the factor exp(SHORT / sqrt(n)).
 SHORT = 3.0
@@ -291,6 +291,22 @@ def score_perplexity(docs: DataFrame, model: DataFrame, unseen: float) -> DataFr
     )
 
 
+def _slack():
+    return F.exp(SHORT / F.sqrt(F.greatest("words", F.lit(1))))
+
+
+def language_limits(known: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> tuple[DataFrame, float | None]:
+    """``lang`` and its ``own`` limit from trusted texts' ``perplexity`` and ``words``, and the limit of all languages.
+
+    The fewer trusted texts a language has, the closer its limit is to the common one.
+    """
+    cut = F.percentile_approx(F.col("perplexity") / _slack(), F.lit(quantile), F.lit(10_000)) * margin
+    common = known.agg(cut.alias("common")).first()["common"]
+    texts = F.count(F.lit(1))
+    own = (cut * texts + F.lit(common).cast("double") * COMMON_TEXTS) / (texts + COMMON_TEXTS)
+    return known.groupBy("lang").agg(own.alias("own")), common
+
+
 def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
     """``doc_id``, ``perplexity``, the ``limit`` of its language, and ``kept``.
 
@@ -302,12 +318,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTIL
     model, unseen = train_model(docs.select("doc_id", "text").join(ids.hint("shuffle_hash"), "doc_id"))
     scored = score_perplexity(docs, model, unseen).join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
     scored = materialize(scored.withColumn("perplexity", F.when(F.col("trusted"), F.col("perplexity_as_new")).otherwise(F.col("perplexity"))), "perplexity")
-    slack = F.exp(SHORT / F.sqrt(F.greatest("words", F.lit(1))))
-    known = scored.where("trusted AND perplexity IS NOT NULL")
-    cut = F.percentile_approx(F.col("perplexity") / slack, F.lit(quantile), F.lit(10_000)) * margin
-    limits = known.groupBy("lang").agg(cut.alias("own"), F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= LEAST_TRUSTED)
-    common = known.agg(cut.alias("common")).first()["common"]
-    limit = F.coalesce("own", F.lit(common).cast("double")) * slack
+    limits, common = language_limits(scored.where("trusted AND perplexity IS NOT NULL"), quantile, margin)
+    limit = F.coalesce("own", F.lit(common).cast("double")) * _slack()
     return scored.join(materialize(limits, "limits"), "lang", "left").select(
         "doc_id", "perplexity", limit.alias("limit"),
         (F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= limit, F.lit(True))).alias("kept"),

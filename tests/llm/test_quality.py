@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from brume.llm.quality import judge_quality, score_perplexity, train_model
+from brume.llm.quality import judge_quality, language_limits, score_perplexity, train_model
 from brume.llm.word_grams import ORDER
 
 TEXTS = ["the cat sat on the mat.", "the dog sat on the log.", "a cat and a dog", "1 + 1 = 2"]
@@ -87,6 +87,18 @@ def test_odd_texts(spark):
     assert score_perplexity(docs, *train_model(docs.limit(0))).where("perplexity = 1").count() == 6
 
 
+def test_limit_of_a_rare_language_moves_gradually(spark):
+    def limit(texts):
+        rows = spark.range(2000 + texts).selectExpr("IF(id < 2000, 'en', 'is') AS lang", "IF(id < 2000, 100D, 400D) AS perplexity", "10000L AS words")
+        limits, common = language_limits(rows)
+        return {r["lang"]: r["own"] / common for r in limits.collect()}["is"]
+
+    # 19 texts are under the share that the common limit leaves out, and 21 would be over it.
+    few, some, more = limit(1), limit(10), limit(19)
+    assert 1 < few < some < more < 4
+    assert few < 1.05 and some > 1.2
+
+
 def test_good_texts_stay_and_junk_goes(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     half = labels.where("quality = 1 AND doc_id % 2 = 0")
