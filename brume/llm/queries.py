@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brume.llm.centroids import cluster_vectors
 from brume.llm.embedding_dedup import link_near_vectors
 from brume.llm.exact_dedup import group_equal_texts
 from brume.llm.mixing import mix_sources
+from brume.llm.passage_dedup import remove_repeated_passages
 from brume.llm.pieces import default_model, encode_texts
 from brume.llm.pii import personal_data_report
 from brume.llm.quality import judge_quality
 from brume.llm.shingle_join import join_similar_texts
 from brume.llm.staging import table
+from brume.llm.token_alignment import align_tokens, default_models
 from brume.llm.toxicity import toxicity_report
 from brume.llm.url_filter import judge_urls
 
@@ -60,3 +63,18 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of the texts labelled good."""
     good = table(spark, folder, "labels").where("quality = 1")
     return judge_quality(table(spark, folder, "documents"), good)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut every document."""
+    return align_tokens(table(spark, folder, "documents"), *default_models())
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of forty centroids for every embedding."""
+    return cluster_vectors(table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the passages that occur earlier."""
+    return remove_repeated_passages(table(spark, folder, "documents"), with_text=False)
