@@ -25,25 +25,12 @@ def _is_object(x: str) -> str:
     return f"(try_variant_get({x}, '$', 'struct<>') IS NOT NULL)"
 
 
-def _is_number(x: str) -> str:
-    return (f"(schema_of_variant({x}) IN ('BIGINT', 'DOUBLE', 'FLOAT') "
-            f"OR startswith(schema_of_variant({x}), 'DECIMAL'))")
+def _kind_ok(x: str, kinds: tuple[str, ...]) -> str:
+    """A leaf is fine when absent, null, or of one of the JSON kinds (named by their first three letters)."""
+    return f"coalesce(substring(schema_of_variant({x}), 1, 3) IN ('VOI', {str(kinds)[1:-1].rstrip(',')}), true)"
 
 
-def _leaf_ok(x: str, kind: str) -> str:
-    """A leaf is fine when absent, null, or of the expected JSON kind."""
-    if kind == "string":
-        test = f"schema_of_variant({x}) = 'STRING'"
-    elif kind == "integer":
-        test = f"schema_of_variant({x}) = 'BIGINT'"
-    else:
-        test = _is_number(x)
-    return f"({x} IS NULL OR is_variant_null({x}) OR {test})"
-
-
-def _timed(e: str) -> str:
-    dt = f"variant_get({e}, '$.dt')"
-    return f"({dt} IS NOT NULL AND NOT is_variant_null({dt}))"
+_TEXT, _INTEGER, _NUMBER = ("STR",), ("BIG",), ("BIG", "DOU", "FLO", "DEC")
 
 
 def _container_bad(x: str) -> str:
@@ -51,21 +38,9 @@ def _container_bad(x: str) -> str:
     return f"({x} IS NOT NULL AND (is_variant_null({x}) OR NOT {_is_object(x)}))"
 
 
-def _dt_bad(e: str) -> str:
-    dt = f"variant_get({e}, '$.dt')"
-    return (f"(schema_of_variant({dt}) <> 'BIGINT' OR variant_get({dt}, '$', 'bigint') "
-            f"NOT BETWEEN {MIN_EPOCH_SECONDS} AND {MAX_EPOCH_SECONDS})")
-
-
-def _entry_types_bad(e: str) -> str:
-    checks = [_leaf_ok(f"variant_get({e}, '$.main.aqi')", "integer")]
-    checks += [_leaf_ok(f"variant_get({e}, '$.components.{m}')", "number") for m in MEASURES]
-    return "NOT (" + " AND ".join(checks) + ")"
-
-
 def _meta_types_bad(meta: str) -> str:
-    checks = [_leaf_ok(f"variant_get({meta}, '$.{k}')", "string") for k in ("ville", "pays", "collected_at")]
-    checks += [_leaf_ok(f"variant_get({meta}, '$.{k}')", "number") for k in ("lat", "lon")]
+    checks = [_kind_ok(f"variant_get({meta}, '$.{k}')", _TEXT) for k in ("ville", "pays", "collected_at")]
+    checks += [_kind_ok(f"variant_get({meta}, '$.{k}')", _NUMBER) for k in ("lat", "lon")]
     return "NOT (" + " AND ".join(checks) + ")"
 
 
@@ -79,21 +54,31 @@ _ENTRY_REASONS = {
 }
 
 
-def _entry_code(e: str) -> str:
-    main = f"variant_get({e}, '$.main')"
-    comps = f"variant_get({e}, '$.components')"
-    return f"""CASE
-      WHEN is_variant_null({e}) OR NOT {_is_object(e)} THEN 1
-      WHEN NOT {_timed(e)} THEN 0
-      WHEN {_container_bad(main)} OR {_container_bad(comps)} THEN 2
-      WHEN {_dt_bad(e)} THEN 3
-      WHEN {_entry_types_bad(e)} THEN 4
-      ELSE 0 END"""
+#: Mark of a timed entry whose containers are fine and whose values are still to be judged.
+_OPEN = 9
 
 
-def entry_codes(entries: str = "entries") -> Column:
-    """One verdict code per list entry (0 when fine), in a single pass over the list."""
-    return F.expr(f"transform({entries}, e -> {_entry_code('e')})")
+def typed_entries(entries: str = "entries") -> Column:
+    """The ``list`` entries as structs: their typed values and a verdict ``code`` (0 when fine).
+
+    Every value is looked up once, as a variant; judging and typing then read that value.
+    """
+    values = "".join(f", '{m}', variant_get(variant_get(e, '$.components'), '$.{m}')" for m in MEASURES)
+    state = f"""CASE
+      WHEN is_variant_null(e) OR NOT {_is_object('e')} THEN 1
+      WHEN variant_get(e, '$.dt') IS NULL OR is_variant_null(variant_get(e, '$.dt')) THEN 0
+      WHEN {_container_bad("variant_get(e, '$.main')")} OR {_container_bad("variant_get(e, '$.components')")} THEN 2
+      ELSE {_OPEN} END"""
+    taken = f"named_struct('state', {state}, 'dt', variant_get(e, '$.dt'), 'aqi', variant_get(e, '$.main.aqi'){values})"
+    seconds = "coalesce(try_variant_get(r.dt, '$', 'bigint'), 0)"
+    code = f"""CASE
+      WHEN r.state <> {_OPEN} THEN r.state
+      WHEN schema_of_variant(r.dt) <> 'BIGINT' OR {seconds} NOT BETWEEN {MIN_EPOCH_SECONDS} AND {MAX_EPOCH_SECONDS} THEN 3
+      WHEN {_kind_ok('r.aqi', _INTEGER)} AND {' AND '.join(_kind_ok(f'r.{m}', _NUMBER) for m in MEASURES)} THEN 0
+      ELSE 4 END"""
+    typed = "".join(f", '{m}', try_variant_get(r.{m}, '$', 'double')" for m in MEASURES)
+    judged = f"named_struct('code', {code}, 'dt', try_variant_get(r.dt, '$', 'bigint'), 'aqi', try_variant_get(r.aqi, '$', 'int'){typed})"
+    return F.expr(f"transform(transform({entries}, e -> {taken}), r -> {judged})")
 
 
 def rejection_reason(body: str = "body", doc: str = "doc", meta: str = "meta",
@@ -101,8 +86,8 @@ def rejection_reason(body: str = "body", doc: str = "doc", meta: str = "meta",
     """Name of the first broken rule, or NULL for an accepted document.
 
     Expects columns: the raw ``body`` text, ``doc`` = try_parse_json(body),
-    ``meta`` and ``lst`` = the ``_meta`` and ``list`` variants, and ``codes`` =
-    ``entry_codes`` of ``list`` as array<variant> (NULL when it is not an array).
+    ``meta`` and ``lst`` = the ``_meta`` and ``list`` variants, and ``codes`` = the
+    codes of its ``typed_entries`` (NULL when ``list`` is not an array).
     """
     when_codes = "\n".join(
         f"      WHEN array_contains({codes}, {k}) THEN '{v}'" for k, v in _ENTRY_REASONS.items() if k < 4)

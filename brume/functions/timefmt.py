@@ -1,6 +1,6 @@
 """Instants as text and calendar attributes.
 
-All functions assume a UTC session (``brume.session.use_utc``), so that rendering
+All functions assume a UTC session (``brume.session.apply_settings``), so that rendering
 and calendar fields are those of the instant in UTC, not of the city.
 """
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brume.functions.json_rules import entry_codes, rejection_reason
+from brume.functions.json_rules import rejection_reason, typed_entries
 from brume.functions.timefmt import epoch_to_iso
 from brume.schemas import CLEAN_COLUMNS, MEASURES
 
@@ -35,12 +35,14 @@ def latest_copies(raw: DataFrame) -> DataFrame:
 
 
 def _with_verdict(docs: DataFrame) -> DataFrame:
-    """Adds the ``_meta``, ``list`` and entry variants, per-entry codes and the verdict to ``doc``."""
+    """Adds the ``_meta`` and ``list`` variants, the typed entries and the verdict to ``doc``."""
+    entries = F.struct(F.try_variant_get("doc", "$.list", "array<variant>").alias("list"))
+    typed = F.struct(typed_entries("raw.list").alias("entries"))
     return (
-        docs.withColumn("meta", F.variant_get("doc", "$._meta", "variant"))
-        .withColumn("lst", F.variant_get("doc", "$.list", "variant"))
-        .withColumn("entries", F.try_variant_get("doc", "$.list", "array<variant>"))
-        .withColumn("codes", entry_codes("entries"))
+        docs.select("*", F.variant_get("doc", "$._meta", "variant").alias("meta"),
+                    F.variant_get("doc", "$.list", "variant").alias("lst"), entries.alias("raw"))
+        .select("*", F.inline(F.array(typed)))
+        .withColumn("codes", F.col("entries.code"))
         .withColumn("reason", rejection_reason())
     )
 
@@ -49,12 +51,6 @@ _META = {"ville": ("ville", "string"), "pays": ("pays", "string"), "latitude": (
          "longitude": ("lon", "double"), "collected_at": ("collected_at", "string")}
 
 
-def _typed_entry(entry: Column) -> Column:
-    measures = [F.try_variant_get(entry, f"$.components.{m}", "double").alias(m) for m in MEASURES]
-    return F.struct(F.try_variant_get(entry, "$.dt", "bigint").alias("dt"),
-                    F.try_variant_get(entry, "$.main.aqi", "int").alias("aqi"), *measures)
-
-
 def parse_variant(docs: DataFrame, keys: tuple[str, ...] = ("source_path",)) -> DataFrame:
     """Typed documents with their verdict, one per ``keys`` (the latest copy).
 
@@ -63,8 +59,8 @@ def parse_variant(docs: DataFrame, keys: tuple[str, ...] = ("source_path",)) ->
     ``reason`` (NULL when accepted), ``accepted``, the ``_meta`` values and
     ``entries``, the typed ``list``.
 
-    The parse is the output of a one-row generator: the optimizer treats parsing as
-    cheap and would otherwise copy it into every rule that reads the document.
+    The parse and the typed entries are outputs of one-row generators: the optimizer treats
+    them as cheap and would otherwise copy them into every rule that reads the document.
     """
     if "landed_at" not in docs.columns:
         docs = docs.withColumn("landed_at", F.lit(None).cast("timestamp"))
@@ -73,7 +69,7 @@ def parse_variant(docs: DataFrame, keys: tuple[str, ...] = ("source_path",)) ->
     typed = parsed.select(
         "source_path", "landed_at", F.xxhash64("body").alias("content"), "reason",
         *[F.try_variant_get("meta", f"$.{field}", kind).alias(name) for name, (field, kind) in _META.items()],
-        F.transform("entries", _typed_entry).alias("entries"),
+        "entries",
     )
     latest = F.max(F.struct(*[c for c in typed.columns if c not in keys])).alias("_latest")
     return typed.groupBy(*keys).agg(latest).select(*keys, "_latest.*").drop("content").withColumn(
@@ -122,7 +118,7 @@ def explode_parsed(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return parsed.select(
         "source_path", *carry, "ville", "pays", "latitude", "longitude",
         F.posexplode(F.when(F.col("accepted"), F.col("entries"))).alias("pos", "e"),
-    ).select("source_path", *carry, "pos", "ville", "pays", "latitude", "longitude", "e.*")
+    ).select("source_path", *carry, "pos", "ville", "pays", "latitude", "longitude", "e.dt", "e.aqi", *[f"e.{m}" for m in MEASURES])
 
 
 def outcomes(parsed: DataFrame) -> DataFrame:

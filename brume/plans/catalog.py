@@ -24,7 +24,7 @@ from brume.operators.numbering import rank_rows
 from brume.plans import clean as clean_job
 from brume.plans import collect as collect_job
 from brume.plans import load as load_job
-from brume.session import scratch_dir, use_utc
+from brume.session import scratch_dir, apply_settings
 from brume.sources import clean_export, landing
 from brume.sources.star_store import StarStore, star_from_tables
 from brume.sources.tables import read_table, scan_locations as _scan_locations, scan_raw_documents as _scan_raw
@@ -70,49 +70,49 @@ def _csv_plan(spark: SparkSession, folder: str) -> load_job.LoadPlan:
 
 def scan_locations(spark: SparkSession, folder: str) -> DataFrame:
     """The location registry as it stands."""
-    use_utc(spark)
+    apply_settings(spark)
     return _scan_locations(spark, folder)
 
 
 def plan_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """History requests of the default backfill: three 30-day months before 2027-01-01."""
-    use_utc(spark)
+    apply_settings(spark)
     return C.plan_backfill(_scan_locations(spark, folder), BACKFILL_END, BACKFILL_MONTHS)
 
 
 def fetch_outcome_report(spark: SparkSession, folder: str) -> DataFrame:
     """Successful and failed collector calls per kind."""
-    use_utc(spark)
+    apply_settings(spark)
     return C.fetch_outcome_report(_responses(spark, folder))
 
 
 def failed_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every failed collector call with its reason."""
-    use_utc(spark)
+    apply_settings(spark)
     return C.failed_requests(_responses(spark, folder))
 
 
 def replan_failed_requests(spark: SparkSession, folder: str) -> DataFrame:
     """History requests to fetch again: (city, day) pairs that never succeeded."""
-    use_utc(spark)
+    apply_settings(spark)
     return C.replan_failed_requests(_responses(spark, folder), _scan_locations(spark, folder))
 
 
 def landing_path(spark: SparkSession, folder: str) -> DataFrame:
     """Landing path of every successful response."""
-    use_utc(spark)
+    apply_settings(spark)
     return C.response_paths(_responses(spark, folder))
 
 
 def stamp_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Successful responses stamped with registry metadata."""
-    use_utc(spark)
+    apply_settings(spark)
     return C.stamp_metadata(_responses(spark, folder), _scan_locations(spark, folder))
 
 
 def collect_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """One snapshot run into an empty landing; returns the landed documents."""
-    use_utc(spark)
+    apply_settings(spark)
     root = scratch_dir(spark, "snapshots")
     collect_job.collect_snapshots(_responses(spark, folder), _scan_locations(spark, folder), root)
     copies = landing.read_landing(spark, root)
@@ -123,7 +123,7 @@ def collect_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_history(spark: SparkSession, folder: str) -> DataFrame:
     """One backfill run over the history already landed; returns the history landing."""
-    use_utc(spark)
+    apply_settings(spark)
     root = scratch_dir(spark, "history")
     raw = _latest(spark, folder).filter(F.col("source_path").contains("_history_"))
     seed = raw.join(_scan_raw(spark, folder).select("source_path", "slug", "day").dropDuplicates(["source_path"]),
@@ -137,13 +137,13 @@ def backfill_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_raw_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The current copy of every landed path."""
-    use_utc(spark)
+    apply_settings(spark)
     return _latest(spark, folder)
 
 
 def land_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Every snapshot copy appended to an empty landing; returns the landing."""
-    use_utc(spark)
+    apply_settings(spark)
     root = scratch_dir(spark, "snapshots")
     snaps = _scan_raw(spark, folder).filter(F.col("source_path").contains("_current_"))
     landing.land_snapshots(snaps, root)
@@ -152,7 +152,7 @@ def land_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def land_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every history copy landed into an empty history landing; returns its current view."""
-    use_utc(spark)
+    apply_settings(spark)
     root = scratch_dir(spark, "history")
     hist = _scan_raw(spark, folder).filter(F.col("source_path").contains("_history_"))
     landing.land_history(hist, root)
@@ -163,55 +163,55 @@ def land_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each current document, typed, accepted or rejected whole."""
-    use_utc(spark)
+    apply_settings(spark)
     return D.parsed_summary(_parsed(spark, folder))
 
 
 def reject_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents set aside whole, with the rule they break."""
-    use_utc(spark)
+    apply_settings(spark)
     return D.rejects_of(_parsed(spark, folder))
 
 
 def explode_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """One row per list entry of every accepted document."""
-    use_utc(spark)
+    apply_settings(spark)
     return D.explode_parsed(_parsed(spark, folder))
 
 
 def filter_timed(spark: SparkSession, folder: str) -> DataFrame:
     """Entries that carry a time."""
-    use_utc(spark)
+    apply_settings(spark)
     return D.filter_timed(D.explode_parsed(_parsed(spark, folder)))
 
 
 def flatten_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """Timed entries on the clean columns, with path and position."""
-    use_utc(spark)
+    apply_settings(spark)
     return D.readings_of(_parsed(spark, folder))
 
 
 def union_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot readings followed by history readings, as a bag."""
-    use_utc(spark)
+    apply_settings(spark)
     return D.union_feeds(D.readings_of(_parsed(spark, folder)))
 
 
 def dedup_keep_last(spark: SparkSession, folder: str) -> DataFrame:
     """The last reading per city and exact second."""
-    use_utc(spark)
+    apply_settings(spark)
     return D.dedup_keep_last(D.union_feeds(D.readings_of(_parsed(spark, folder))))
 
 
 def epoch_to_iso(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct reading time with its UTC text."""
-    use_utc(spark)
+    apply_settings(spark)
     return D.epoch_iso_pairs(D.filter_timed(D.explode_parsed(_parsed(spark, folder))))
 
 
 def rebuild_clean(spark: SparkSession, folder: str) -> DataFrame:
     """The whole clean table; rejects are quarantined and the CSV export written."""
-    use_utc(spark)
+    apply_settings(spark)
     root = scratch_dir(spark, "rebuild")
     run = clean_job.rebuild_clean(_scan_raw(spark, folder), export_root=f"{root}/export",
                                   quarantine_root=f"{root}/rejects")
@@ -220,13 +220,13 @@ def rebuild_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 def rebuild_clean_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """The clean table keyed by city, country and second."""
-    use_utc(spark)
+    apply_settings(spark)
     return _clean(spark, folder, keys=("ville", "pays", "timestamp_utc"))
 
 
 def sort_chronological(spark: SparkSession, folder: str) -> DataFrame:
     """The clean table numbered in export order."""
-    use_utc(spark)
+    apply_settings(spark)
     order = [F.col("timestamp_utc").asc(), F.col("ville").asc_nulls_last()]
     ranked = rank_rows(_clean(spark, folder), order, "seq")
     return ranked.select("seq", *schemas.CLEAN_COLUMNS)
@@ -234,13 +234,13 @@ def sort_chronological(spark: SparkSession, folder: str) -> DataFrame:
 
 def coverage_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Readings, cities, first and last instant of the clean table."""
-    use_utc(spark)
+    apply_settings(spark)
     return D.coverage_summary(_clean(spark, folder))
 
 
 def write_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The clean table written as a CSV export and read back."""
-    use_utc(spark)
+    apply_settings(spark)
     root = scratch_dir(spark, "export")
     clean_export.write_clean_csv(_clean(spark, folder), root)
     back = clean_export.read_current_export(spark, root)
@@ -250,20 +250,20 @@ def write_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows of the exported clean CSV text."""
-    use_utc(spark)
+    apply_settings(spark)
     return _csv_rows(spark, folder)
 
 
 def unlocated_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Exported rows without a city."""
-    use_utc(spark)
+    apply_settings(spark)
     rows = S.unlocated_rows(_csv_rows(spark, folder))
     return rows.select("file_name", "line_no", *[c for c in schemas.CLEAN_COLUMNS if c != "ville"])
 
 
 def parse_utc_timestamp_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct instant text of the export with its UTC instant."""
-    use_utc(spark)
+    apply_settings(spark)
     lines = read_table(spark, folder, "clean_csv_lines", schemas.CSV_LINES).filter(F.col("line_no") > 1)
     texts = lines.select(clean_export.split_csv_line("line").getField("timestamp_utc").alias("text"))
     texts = texts.filter(F.col("text").isNotNull() & (F.col("text") != "")).distinct()
@@ -278,27 +278,27 @@ def _clean_instants(spark: SparkSession, folder: str) -> DataFrame:
 
 def calendar_fields(spark: SparkSession, folder: str) -> DataFrame:
     """UTC date, hour, month and year of each observed instant."""
-    use_utc(spark)
+    apply_settings(spark)
     dim = S.build_time_dimension(_clean_instants(spark, folder))
     return dim.select("timestamp_utc", "date", "heure", "mois", "annee")
 
 
 def weekday_labels(spark: SparkSession, folder: str) -> DataFrame:
     """French UTC weekday and weekend flag of each observed instant."""
-    use_utc(spark)
+    apply_settings(spark)
     dim = S.build_time_dimension(_clean_instants(spark, folder))
     return dim.select("timestamp_utc", "jour_semaine", "est_weekend")
 
 
 def build_time_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """One time-dimension row per observed second."""
-    use_utc(spark)
+    apply_settings(spark)
     return S.build_time_dimension(_clean_instants(spark, folder))
 
 
 def distinct_locations(spark: SparkSession, folder: str) -> DataFrame:
     """One location per city and country with its latest coordinates."""
-    use_utc(spark)
+    apply_settings(spark)
     return S.distinct_locations(_clean_instants(spark, folder))
 
 
@@ -306,7 +306,7 @@ def distinct_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The warehouse key maps: city ids with names, instant ids with instants."""
-    use_utc(spark)
+    apply_settings(spark)
     prior = _prior(spark, folder)
     v = prior.dim_ville.select(F.lit("ville").alias("dim"), F.col("ville_id").alias("id"), "nom", "pays",
                                F.lit(None).cast("timestamp").alias("timestamp_utc"))
@@ -318,63 +318,63 @@ def scan_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_locations(spark: SparkSession, folder: str) -> DataFrame:
     """The city dimension after merging the export's locations."""
-    use_utc(spark)
+    apply_settings(spark)
     return _csv_plan(spark, folder).villes.table
 
 
 def insert_new_times(spark: SparkSession, folder: str) -> DataFrame:
     """The time dimension after inserting the export's new instants."""
-    use_utc(spark)
+    apply_settings(spark)
     return _csv_plan(spark, folder).temps.table
 
 
 def join_location_key(spark: SparkSession, folder: str) -> DataFrame:
     """Load-source rows with their city key."""
-    use_utc(spark)
+    apply_settings(spark)
     plan = _csv_plan(spark, folder)
     return S.join_location_key(plan.source, plan.villes.table)
 
 
 def join_time_key(spark: SparkSession, folder: str) -> DataFrame:
     """Load-source rows keyed by city and instant, as fact columns."""
-    use_utc(spark)
+    apply_settings(spark)
     plan = _csv_plan(spark, folder)
     return S.join_time_key(S.join_location_key(plan.source, plan.villes.table), plan.temps.table)
 
 
 def upsert_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after merging the export's readings."""
-    use_utc(spark)
+    apply_settings(spark)
     return _csv_plan(spark, folder).facts.table
 
 
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Ids given to the rows a load inserts."""
-    use_utc(spark)
+    apply_settings(spark)
     return load_job.inserted_ids(_csv_plan(spark, folder))
 
 
 def upsert_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """New, matched and untouched keys per star table for one load."""
-    use_utc(spark)
+    apply_settings(spark)
     return load_job.change_counts(_csv_plan(spark, folder))
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Violation counts of the star's rules."""
-    use_utc(spark)
+    apply_settings(spark)
     return audit.check_constraints(_prior(spark, folder).tables())
 
 
 def constraint_violation_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rows behind each violation."""
-    use_utc(spark)
+    apply_settings(spark)
     return audit.violation_rows(_prior(spark, folder).tables())
 
 
 def star_to_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The star joined back into readings; stored NaN reads as missing."""
-    use_utc(spark)
+    apply_settings(spark)
     prior = _prior(spark, folder)
     joined = S.star_readings(prior.dim_ville, prior.dim_temps, prior.fact_aqi, nan_as_null=True)
     return joined.drop("ville_id", "temps_id")
@@ -392,7 +392,7 @@ def _joined(star) -> DataFrame:
 
 def load_star(spark: SparkSession, folder: str) -> DataFrame:
     """The star after loading the export into the prior star, joined."""
-    use_utc(spark)
+    apply_settings(spark)
     store = StarStore(spark, scratch_dir(spark, "star"))
     load_job.load_star(_csv_rows(spark, folder), _prior(spark, folder), store, order=("file_name", "line_no"))
     return _joined(store.current())
@@ -400,7 +400,7 @@ def load_star(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_star_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """A load stopped after its dimensions, rerun from the last complete star, then replayed."""
-    use_utc(spark)
+    apply_settings(spark)
     store = _seeded_store(spark, folder, "star")
     order = ("file_name", "line_no")
     load_job.load_star(_csv_rows(spark, folder), store.current(), store, order=order, stop_after_dimensions=True)
@@ -411,7 +411,7 @@ def load_star_rerun(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_star(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the three star tables written by one load."""
-    use_utc(spark)
+    apply_settings(spark)
     store = StarStore(spark, scratch_dir(spark, "star"))
     run = load_job.load_star(_csv_rows(spark, folder), _prior(spark, folder), store, order=("file_name", "line_no"))
     current = store.current()
@@ -422,7 +422,7 @@ def write_star(spark: SparkSession, folder: str) -> DataFrame:
 
 def rebuild_and_load(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the clean table from the landed documents and load it into the prior star."""
-    use_utc(spark)
+    apply_settings(spark)
     root = scratch_dir(spark, "rebuild-load")
     store = StarStore(spark, f"{root}/star")
     run = clean_job.rebuild_clean(_scan_raw(spark, folder), export_root=f"{root}/export",
@@ -433,7 +433,7 @@ def rebuild_and_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_once(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Land new snapshot responses beside the documents, rebuild, and load the prior star."""
-    use_utc(spark)
+    apply_settings(spark)
     root = scratch_dir(spark, "run")
     raw = _scan_raw(spark, folder)
     snapshots = f"{root}/snapshots"
@@ -453,7 +453,7 @@ def run_once(spark: SparkSession, folder: str, strict: bool = False) -> DataFram
 
 def daily_city_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Daily air-quality figures per city from the star."""
-    use_utc(spark)
+    apply_settings(spark)
     from brume.operators import reports
 
     prior = _prior(spark, folder)
@@ -462,7 +462,7 @@ def daily_city_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Collection coverage per city and day of the clean table."""
-    use_utc(spark)
+    apply_settings(spark)
     from brume.operators import reports
 
     return reports.daily_coverage(_clean(spark, folder))

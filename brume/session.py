@@ -8,9 +8,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def use_utc(spark: SparkSession) -> None:
-    """All instants are UTC; text rendering and calendar fields read the session zone."""
+def apply_settings(spark: SparkSession) -> None:
+    """What every job expects of its session.
+
+    All instants are UTC; text rendering and calendar fields read the session zone. When a
+    JSON object repeats a key, the last value counts, as in most JSON readers.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -76,7 +76,8 @@ def scan_clean_csv_lines(lines: DataFrame) -> DataFrame:
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed clean rows from CSV files at ``path`` (a folder or a glob); missing is an error."""
-    text = spark.read.options(**CSV_OPTIONS).schema(_TEXT_SCHEMA).csv(path)
+    # A city name may hold a line end, so lines alone don't part the rows; each part file is one task's read.
+    text = spark.read.options(**CSV_OPTIONS).option("multiLine", True).schema(_TEXT_SCHEMA).csv(path)
     typed = type_clean_fields(text.withColumn("file_name", F.col("_metadata.file_path")), ["file_name"])
     return typed
 

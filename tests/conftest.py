@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
+from brume.session import apply_settings
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,6 +20,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    apply_settings(session)
     yield session
 
 

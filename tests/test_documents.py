@@ -40,6 +40,7 @@ EDGE_DOCS = {
     "city_null": ('{"list":[%s],"_meta":{"ville":null,"pays":"FR"}}' % (ENTRY % 10), True),
     "second_object": ('{"list":[%s],%s}{"list":[]}' % (ENTRY % 10, META), True),
     "aqi_out_of_range": ('{"list":[{"main":{"aqi":9},"components":{},"dt":1}],%s}' % META, True),
+    "repeated_keys": ('{"x":1,"x":2,"list":null,"list":[%s],%s}' % (ENTRY % 10, META), True),
     "indented": ('{\n  "list": [\n    %s\n  ],\n  %s\n}\n' % (ENTRY % 10, META), True),
 }
 
@@ -56,6 +57,18 @@ def test_edge_documents_accepted_or_rejected_whole(spark):
         assert M.assess(body)[0] is accepted, name
 
 
+def test_repeated_keys_and_line_ends_reach_the_export_unchanged(spark, scratch):
+    from brume.sources import clean_export
+
+    body = '{"list":[{"dt":5,"dt":6,"main":{"aqi":1,"aqi":3},"components":{"co":1,"co":null}}],"_meta":{"ville":"x","ville":"A\\nB\\r, \\"C\\""}}'
+    clean = D.clean_table(_docs(spark, {"odd": (body, True)}))
+    row = clean.first()
+    assert (row.ville, row.aqi, row.co, row.timestamp_utc) == ('A\nB\r, "C"', 3, None, "1970-01-01T00:00:06+00:00")
+    clean_export.write_clean_csv(clean, scratch)
+    back = clean_export.read_current_export(spark, scratch)
+    assert [(r.ville, r.aqi, r.co) for r in back.collect()] == [(row.ville, 3, None)]
+
+
 def test_rejects_carry_a_reason_and_partition_paths(spark):
     docs = _docs(spark, EDGE_DOCS)
     rejects = D.reject_documents(docs).collect()
