@@ -169,10 +169,10 @@ def join_location_key(source: DataFrame, dim_ville: DataFrame) -> DataFrame:
     return s.join(keys, cond, "inner").select(F.col("d.ville_id"), *[F.col(f"s.{c}").alias(c) for c in cols])
 
 
-def join_time_key(keyed: DataFrame, dim_temps: DataFrame) -> DataFrame:
-    """Adds ``temps_id`` by exact instant and projects the eleven fact columns."""
-    times = dim_temps.select("temps_id", "timestamp_utc")
-    return keyed.join(times, "timestamp_utc", "inner").select("ville_id", "temps_id", *FACT_VALUES)
+def join_time_key(keyed: DataFrame, dim_temps: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Adds ``temps_id`` by exact instant and projects the eleven fact columns, and ``carry`` from the dimension."""
+    times = dim_temps.select("temps_id", "timestamp_utc", *carry)
+    return keyed.join(times, "timestamp_utc", "inner").select("ville_id", "temps_id", *FACT_VALUES, *carry)
 
 
 def upsert_facts(target: DataFrame, facts: DataFrame) -> Merge:

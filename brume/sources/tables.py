@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from brume import schemas
-from brume.sources.versions import missing
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
@@ -31,39 +27,14 @@ def scan_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_registry_json(spark: SparkSession, path: str) -> DataFrame:
-    """A registry kept as one JSON array of ``{ville, pays, lat, lon}`` objects."""
-    return spark.read.schema(schemas.SITES).option("multiLine", True).json(path)
+    """A registry kept as one JSON array of ``{ville, pays, lat, lon}`` objects.
+
+    A missing file is an error, and so is one that isn't such an array.
+    """
+    return spark.read.schema(schemas.SITES).option("multiLine", True).option("mode", "FAILFAST").json(path)
 
 
 def scan_raw_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All landed copies ``(source_path, slug, day, landed_at, body)``."""
     return read_table(spark, folder, "raw_documents", schemas.RAW_DOCUMENTS)
 
-
-def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
-    """Documents kept as files ``{root}/{city}/{name}.json``, one document per file.
-
-    ``source_path`` is the path relative to ``root`` (city folder and file name);
-    ``landed_at`` is the file's modification time. An empty file has an empty body and
-    no landing time, and a folder without files gives no rows.
-
-    Spark skips empty files when it reads, so their names come from the listing that its
-    driver holds for every scan.
-    """
-    try:
-        files = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/*/*.json")
-    except AnalysisException as error:
-        if missing(error):
-            return spark.createDataFrame([], "source_path STRING, slug STRING, landed_at TIMESTAMP, body STRING")
-        raise
-    names = spark.createDataFrame([(unquote(uri),) for uri in files.inputFiles()], "path STRING")
-    parts = F.split("path", "/")
-    slug = F.element_at(parts, -2)
-    bare = F.regexp_replace("path", "^file:/+", "file:/")
-    found = names.withColumn("path", bare).join(files.withColumn("path", bare), "path", "left")
-    return found.select(
-        F.concat_ws("/", slug, F.element_at(parts, -1)).alias("source_path"),
-        slug.alias("slug"),
-        F.col("modificationTime").alias("landed_at"),
-        F.coalesce(F.col("content").cast("string"), F.lit("")).alias("body"),
-    )

@@ -181,7 +181,7 @@ def test_landed_files_scan_one_document_per_file(spark, scratch):
     (root / "Paris" / "Paris_current_20260725T082207Z.json").write_text(body, encoding="utf-8")
     (root / "New_York" / "New_York_history_2026-05-11.json").write_text('{"list":[]}', encoding="utf-8")
     (root / "New_York" / "New_York_current_20260725T082207Z.json").write_text("", encoding="utf-8")
-    from brume.sources.tables import read_landed_files
+    from brume.sources.landed_files import read_landed_files
 
     docs = read_landed_files(spark, str(root))
     got = {r.source_path: r.body for r in docs.collect()}
