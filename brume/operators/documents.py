@@ -51,26 +51,34 @@ _META = {"ville": ("ville", "string"), "pays": ("pays", "string"), "latitude": (
          "longitude": ("lon", "double"), "collected_at": ("collected_at", "string")}
 
 
-def parse_variant(docs: DataFrame, keys: tuple[str, ...] = ("source_path",)) -> DataFrame:
-    """Typed documents with their verdict, one per ``keys`` (the latest copy).
+def judge_copies(docs: DataFrame) -> DataFrame:
+    """Every landed copy typed and judged by itself, row by row, so it also serves a stream.
 
-    Accepts landed copies ``(source_path, landed_at, body)``; without ``landed_at``
-    every row must be a distinct path. Columns: ``source_path``, ``landed_at``,
-    ``reason`` (NULL when accepted), ``accepted``, the ``_meta`` values and
-    ``entries``, the typed ``list``.
+    Columns: ``source_path``, ``landed_at``, ``content`` (a hash of the body), ``reason`` (NULL
+    when accepted), the ``_meta`` values and ``entries``, the typed ``list``.
 
     The parse and the typed entries are outputs of one-row generators: the optimizer treats
     them as cheap and would otherwise copy them into every rule that reads the document.
     """
-    if "landed_at" not in docs.columns:
-        docs = docs.withColumn("landed_at", F.lit(None).cast("timestamp"))
     one = F.array(F.struct(F.try_parse_json("body").alias("doc")))
     parsed = _with_verdict(docs.select("source_path", "landed_at", "body", F.inline(one)))
-    typed = parsed.select(
+    return parsed.select(
         "source_path", "landed_at", F.xxhash64("body").alias("content"), "reason",
         *[F.try_variant_get("meta", f"$.{field}", kind).alias(name) for name, (field, kind) in _META.items()],
         "entries",
     )
+
+
+def parse_variant(docs: DataFrame, keys: tuple[str, ...] = ("source_path",)) -> DataFrame:
+    """Typed documents with their verdict, one per ``keys`` (the latest copy).
+
+    Accepts landed copies ``(source_path, landed_at, body)``; without ``landed_at``
+    every row must be a distinct path. Columns: those of ``judge_copies`` but
+    ``content``, and ``accepted``.
+    """
+    if "landed_at" not in docs.columns:
+        docs = docs.withColumn("landed_at", F.lit(None).cast("timestamp"))
+    typed = judge_copies(docs)
     latest = F.max(F.struct(*[c for c in typed.columns if c not in keys])).alias("_latest")
     return typed.groupBy(*keys).agg(latest).select(*keys, "_latest.*").drop("content").withColumn(
         "accepted", F.col("reason").isNull())

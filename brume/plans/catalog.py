@@ -20,17 +20,24 @@ from brume.operators import audit
 from brume.operators import collect as C
 from brume.operators import documents as D
 from brume.operators import star as S
+from brume.operators.episodes import pollution_episodes as episodes
 from brume.operators.numbering import rank_rows
+from brume.operators.reconcile import reconcile
 from brume.plans import clean as clean_job
 from brume.plans import collect as collect_job
 from brume.plans import load as load_job
+from brume.plans.load_months import load_changed_months as load_changed_months_job
+from brume.plans.repair import repair_and_publish
 from brume.session import scratch_dir, apply_settings
 from brume.sources import clean_export, landing
+from brume.sources.landed_files import read_landed_files
+from brume.sources.month_store import MonthStore
 from brume.sources.star_store import StarStore, star_from_tables
-from brume.sources.tables import read_table, scan_locations as _scan_locations, scan_raw_documents as _scan_raw
+from brume.sources.tables import read_registry_json, read_table, scan_locations as _scan_locations, scan_raw_documents as _scan_raw
 
 BACKFILL_END = dt.date(2027, 1, 1)
 BACKFILL_MONTHS = 3
+GAPS_FROM = dt.date(2025, 1, 1)
 
 STAR_COLUMNS = [
     "fact_id", "ville_id", "temps_id", "nom", "pays", "latitude", "longitude", "timestamp_utc", "date",
@@ -133,6 +140,13 @@ def backfill_history(spark: SparkSession, folder: str) -> DataFrame:
     return run.landed.select("source_path", "slug", "day", "body")
 
 
+def plan_gap_backfill(spark: SparkSession, folder: str, registry_path: str) -> DataFrame:
+    """History requests for the city days of 2025 and 2026 that lack readings; the registry is a JSON file."""
+    apply_settings(spark)
+    readings = clean_job.typed_clean(rebuild_clean_by_country(spark, folder))
+    return C.plan_gap_backfill(read_registry_json(spark, registry_path), readings, GAPS_FROM, BACKFILL_END)
+
+
 # --- landing and scans ------------------------------------------------------
 
 def scan_raw_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,6 +238,15 @@ def rebuild_clean_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return _clean(spark, folder, keys=("ville", "pays", "timestamp_utc"))
 
 
+def rebuild_from_files(spark: SparkSession, files_root: str) -> DataFrame:
+    """The clean table of a folder of landed JSON files; rejects and the CSV export go to a scratch folder."""
+    apply_settings(spark)
+    root = scratch_dir(spark, "rebuild-files")
+    run = clean_job.rebuild_clean(read_landed_files(spark, files_root), export_root=f"{root}/export",
+                                  quarantine_root=f"{root}/rejects")
+    return run.clean
+
+
 def sort_chronological(spark: SparkSession, folder: str) -> DataFrame:
     """The clean table numbered in export order."""
     apply_settings(spark)
@@ -380,6 +403,30 @@ def star_to_readings(spark: SparkSession, folder: str) -> DataFrame:
     return joined.drop("ville_id", "temps_id")
 
 
+def load_changed_months(spark: SparkSession, folder: str) -> DataFrame:
+    """What each month gains when the export is loaded into the prior star, kept by month."""
+    apply_settings(spark)
+    store = MonthStore(spark, scratch_dir(spark, "star-by-month"))
+    store.seed(_prior(spark, folder))
+    return load_changed_months_job(_csv_rows(spark, folder), store, order=("file_name", "line_no"))
+
+
+def repair_star(spark: SparkSession, folder: str) -> DataFrame:
+    """The prior star with its repeated cities and instants merged, joined."""
+    apply_settings(spark)
+    root = scratch_dir(spark, "repair")
+    star = repair_and_publish(_prior(spark, folder), _scan_locations(spark, folder), StarStore(spark, f"{root}/star"), f"{root}/orphans")
+    return _joined(star)
+
+
+def reconcile_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings on which the landed documents and the prior star disagree."""
+    apply_settings(spark)
+    prior = _prior(spark, folder)
+    stored = S.star_readings(prior.dim_ville, prior.dim_temps, prior.fact_aqi, nan_as_null=True)
+    return reconcile(_clean_instants(spark, folder), stored)
+
+
 def _seeded_store(spark: SparkSession, folder: str, purpose: str) -> StarStore:
     store = StarStore(spark, scratch_dir(spark, purpose))
     store.write(_prior(spark, folder))
@@ -460,6 +507,12 @@ def daily_city_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_city_summary(prior.dim_ville, prior.dim_temps, prior.fact_aqi)
 
 
+def pollution_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's unbroken runs of readings at the two worst index levels."""
+    apply_settings(spark)
+    return episodes(clean_job.typed_clean(rebuild_clean_by_country(spark, folder)))
+
+
 def daily_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Collection coverage per city and day of the clean table."""
     apply_settings(spark)

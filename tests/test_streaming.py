@@ -3,6 +3,7 @@
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from brume.sources.star_store import empty_star
@@ -30,8 +31,8 @@ def _expected(raw_path):
     return {(r["ville"], r["pays"], r["timestamp_utc"]): r for _, r in best.values()}
 
 
-def _pieces(spark, raw_path, target, n):
-    raw = spark.read.parquet(raw_path)
+def _pieces(spark, raw_path, target, n, raw=None):
+    raw = spark.read.parquet(raw_path) if raw is None else raw
     cuts = raw.select(F.unix_micros("landed_at").alias("t")).approxQuantile("t", [i / n for i in range(1, n)], 0.0)
     bounds = [None, *sorted(set(int(c) for c in cuts)), None]
     t = F.unix_micros("landed_at")
@@ -99,6 +100,32 @@ def test_new_checkpoint_on_existing_state_loads_new_documents(spark, data_dir, s
     assert set(_facts(spark, state_root)) == set(_expected(raw_path))
 
 
+def test_each_rejected_copy_is_quarantined_once(spark, data_dir, scratch):
+    from brume.operators import documents as D
+    from brume.sources import versions
+    from brume.streaming import quarantine
+
+    raw = spark.read.parquet(os.path.join(data_dir, "odd", "raw_documents.parquet"))
+    landing, root, ckpt = (os.path.join(scratch, p) for p in ("landing", "rejects", "ckpt"))
+    commit = versions.commit
+    for i, piece in enumerate(_pieces(spark, None, None, 3, raw)):
+        piece.write.mode("append").parquet(landing)
+        if i == 1:  # copies of the first piece arrive again, and the batch stops before its commit
+            raw.where(raw.landed_at <= raw.agg(F.min("landed_at")).first()[0] + F.expr("INTERVAL 90 DAYS")).write.mode("append").parquet(landing)
+            versions.commit = lambda *args: 1 / 0
+            with pytest.raises(Exception):
+                quarantine.start_quarantine(spark, landing, root, ckpt).awaitTermination()
+            versions.commit = commit
+        quarantine.start_quarantine(spark, landing, root, ckpt).awaitTermination()
+    found = quarantine.quarantined(spark, root)
+    rows = found.orderBy("landed_at").collect()
+    judged = D.judge_copies(raw).where("reason IS NOT NULL").select("source_path", "landed_at", "reason").distinct()
+    assert sorted((r.source_path, r.landed_at, r.reason) for r in rows) == sorted(map(tuple, judged.collect()))
+    assert [r.batch_id for r in rows] == sorted(r.batch_id for r in rows) and rows[-1].batch_id == 2
+    latest = raw.groupBy("source_path").agg(F.max("landed_at").alias("landed_at")).join(found, ["source_path", "landed_at"])
+    assert {r.source_path for r in latest.collect()} == {r.source_path for r in D.reject_documents(raw).collect()}
+
+
 def test_response_landing_stream(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.001")
     responses = spark.read.parquet(os.path.join(folder, "responses.parquet"))
