@@ -147,8 +147,11 @@ def upsert_locations(target: DataFrame, locations: DataFrame) -> Merge:
                  _key_counts(joined, src, tgt, [F.col("s.ville"), F.col("s.pays")]))
 
 
-def insert_new_times(target: DataFrame, instants: DataFrame) -> Merge:
-    """Inserts unseen instants with their attributes; existing rows never change."""
+def insert_new_times(target: DataFrame, instants: DataFrame, last_id: int | None = None) -> Merge:
+    """Inserts unseen instants with their attributes; existing rows never change.
+
+    New ids follow ``last_id``, or the target's greatest id when it isn't given.
+    """
     src_keys = instants.select("timestamp_utc").filter(F.col("timestamp_utc").isNotNull()).distinct()
     t = target.alias("t")
     s = src_keys.withColumn("_src", F.lit(True)).alias("s")
@@ -156,7 +159,8 @@ def insert_new_times(target: DataFrame, instants: DataFrame) -> Merge:
     src = F.col("s._src").isNotNull()
     tgt = F.col("t.temps_id").isNotNull() | F.col("t.timestamp_utc").isNotNull()
     fresh = time_attributes(joined.filter(~tgt).select(F.col("s.timestamp_utc").alias("timestamp_utc")))
-    return Merge(target, fresh, [F.col("timestamp_utc").asc()], "temps_id", _max_id(target, "temps_id"),
+    return Merge(target, fresh, [F.col("timestamp_utc").asc()], "temps_id",
+                 _max_id(target, "temps_id") if last_id is None else last_id,
                  schemas.DIM_TEMPS.fieldNames(), _key_counts(joined, src, tgt, [F.col("s.timestamp_utc")]))
 
 

@@ -1,9 +1,9 @@
 """Incremental refresh: newly landed documents folded into the star as a stream.
 
 No watermark is set and any lateness is accepted: the star and a table of
-winning readings are the stream's state, kept as versions in the star store.
-Each micro-batch reads the current version, folds the batch in and publishes a
-new version whose commit records the batch id, so a replayed batch (after a
+winning readings are the stream's state, kept by month in a versioned store. Each
+micro-batch folds its readings into their own months and publishes a new version
+that holds only what changed and whose commit records the batch id, so a replayed batch (after a
 stop in the middle of writing) is recognised and skipped, and an interrupted
 one leaves no visible trace and is simply redone.
 
@@ -16,74 +16,53 @@ coordinates follow its latest instant; nothing is deleted.
 from __future__ import annotations
 
 import json
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from brume import schemas
 from brume.functions.timefmt import parse_utc_timestamp
-from brume.operators import audit
 from brume.operators import documents as D
 from brume.operators import star as S
+from brume.plans.load_months import stage_merge
 from brume.session import materialize
 from brume.sources import versions
-from brume.sources.star_store import Star, StarStore
+from brume.sources.month_store import MonthStore, month_of
+from brume.sources.star_store import Star
 
 ORIGIN = ("source_path", "landed_at", "pos")
 WINNER_FIELDS = [
     ("ville", T.StringType()), ("timestamp_utc", T.TimestampType()), ("source_path", T.StringType()),
     ("landed_at", T.TimestampType()), ("pos", T.IntegerType()), ("pays", T.StringType()),
     ("latitude", T.DoubleType()), ("longitude", T.DoubleType()), ("aqi", T.IntegerType()),
-    *[(m, T.DoubleType()) for m in schemas.MEASURES], ("fold", T.LongType()),
+    *[(m, T.DoubleType()) for m in schemas.MEASURES],
 ]
 WINNERS = T.StructType([T.StructField(n, t, True) for n, t in WINNER_FIELDS])
 WINNER_COLUMNS = [n for n, _ in WINNER_FIELDS]
+PLACES = T.StructType([f for f in WINNERS.fields if f.name in ("ville", "pays", "timestamp_utc", *ORIGIN, "latitude", "longitude")])
 
 
 class RefreshState:
-    """The star store plus the winners table of the refresh, versioned together."""
+    """The star, the winning readings and the cities' latest places, versioned together.
+
+    Instants, facts and winners are stored by month, so a micro-batch reads and writes only
+    the months of its readings.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.store = StarStore(spark, root)
+        self.store = MonthStore(spark, root)
         self.root = self.store.root
 
     def seed(self, prior: Star) -> None:
         """Starts the refresh from an existing star, with no winners yet."""
-        if self.store.current_version() is None:
-            version = versions.new_version()
-            staged = {n: self.store.stage(n, t, version) for n, t in prior.tables().items()}
-            self._stage_winners(self.spark.createDataFrame([], WINNERS), version)
-            self.store.publish(version, staged)
-
-    def _stage_winners(self, winners: DataFrame, version: str) -> DataFrame:
-        path = f"{versions.version_path(self.root, version)}/winners"
-        winners.select(*WINNER_COLUMNS).write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(WINNERS).parquet(path)
-
-    def winners(self) -> DataFrame:
-        version = self.store.current_version()
-        if version is None:
-            return self.spark.createDataFrame([], WINNERS)
-        try:
-            return self.spark.read.schema(WINNERS).parquet(f"{versions.version_path(self.root, version)}/winners")
-        except AnalysisException as error:
-            if versions.missing(error):
-                return self.spark.createDataFrame([], WINNERS)
-            raise
+        if not self.store.parts():
+            self.store.seed(prior)
 
     def batch_done(self, batch_id: int, stream: str = "") -> bool:
-        try:
-            log = self.spark.read.parquet(f"{self.root}/commits")
-        except AnalysisException as error:
-            if versions.missing(error):
-                return False
-            raise
-        return not log.filter(F.col("part") == f"batch:{stream}:{batch_id}").isEmpty()
+        return f"batch:{stream}:{batch_id}" in self.store.parts()
 
     def fold(self, docs: DataFrame, batch_id: int, stream: str = "") -> None:
         """Folds one micro-batch of landed copies into a new committed version.
@@ -93,43 +72,45 @@ class RefreshState:
         """
         if self.batch_done(batch_id, stream):
             return
-        prior = self.store.current()
-        old = self.winners()
         version = versions.new_version()
-        base = versions.version_path(self.root, version)
-        mark = time.time_ns()
-
+        parts = {f"batch:{stream}:{batch_id}": 0}
         copies = docs.select("source_path", "landed_at", "body")
         parsed = materialize(D.parse_variant(copies, keys=("source_path", "landed_at")), "parsed-batch")
-        D.rejects_of(parsed).withColumn("batch_id", F.lit(batch_id)).write.mode(
-            "errorifexists").parquet(f"{base}/rejects")
+        D.rejects_of(parsed).withColumn("batch_id", F.lit(batch_id)).write.parquet(
+            f"{versions.version_path(self.root, version)}/rejects")
         flat = D.readings_of(parsed, carry=("landed_at",)).filter(F.col("ville").isNotNull())
         flat = flat.withColumn("timestamp_utc", parse_utc_timestamp("timestamp_utc"))
-        incoming = flat.withColumn("fold", F.lit(mark)).select(*WINNER_COLUMNS)
-        both = old.unionByName(incoming)
+        incoming = flat.withColumn("fresh", F.lit(True)).select(*WINNER_COLUMNS, "fresh")
+        months = [r["month"] for r in incoming.select(month_of().alias("month")).distinct().collect()]
+
+        old = self.store.table("winners", WINNERS, months).withColumn("fresh", F.lit(False))
         payload = [c for c in WINNER_COLUMNS if c not in ("ville", "timestamp_utc", *ORIGIN)]
-        best = F.max(F.struct(*ORIGIN, *payload)).alias("_w")
-        merged = both.groupBy("ville", "timestamp_utc").agg(best).select(
-            "ville", "timestamp_utc", *[F.col(f"_w.{c}").alias(c) for c in (*ORIGIN, *payload)])
-        winners = self._stage_winners(merged, version)
-        changed = winners.filter(F.col("fold") == mark).drop("fold")
-
-        touched = changed.select("ville", "pays").distinct()
-        located = winners.join(touched, [winners.ville.eqNullSafe(touched.ville),
-                                         winners.pays.eqNullSafe(touched.pays)], "left_semi")
-        villes = S.upsert_locations(prior.dim_ville, S.distinct_locations(located))
-        dim_ville = self.store.stage("dim_ville", villes.table, version)
-        temps = S.insert_new_times(prior.dim_temps, changed)
-        dim_temps = self.store.stage("dim_temps", temps.table, version)
-        source = changed.select(*[f.name for f in schemas.CLEAN_TYPED.fields])
-        keyed = S.join_location_key(source, dim_ville)
-        facts = S.upsert_facts(prior.fact_aqi, S.join_time_key(keyed, dim_temps))
-        fact_aqi = self.store.stage("fact_aqi", facts.table, version)
-        staged = {"dim_ville": dim_ville, "dim_temps": dim_temps, "fact_aqi": fact_aqi}
-        audit.assert_valid(staged)
-        counts = {n: t.count() for n, t in staged.items()}
-        counts[f"batch:{stream}:{batch_id}"] = 0
-        versions.commit(self.spark, self.root, version, counts)
+        # An old winner stays when the same copy arrives again.
+        best = F.max(F.struct(*ORIGIN, (~F.col("fresh")).alias("held"), *payload)).alias("_w")
+        merged = old.unionByName(incoming).groupBy("ville", "timestamp_utc").agg(best).select(
+            "ville", "timestamp_utc", "_w.*", month_of().alias("month"))
+        merged = materialize(merged, "winners")
+        changed = merged.where("NOT held")
+        grown = [r["month"] for r in changed.select("month").distinct().collect()]
+        if grown:
+            winners = merged.where(F.col("month").isin(grown)).select(*WINNER_COLUMNS, "month")
+            parts |= self.store.stage_months("winners", winners, version)
+            source = changed.select(*schemas.CLEAN_TYPED.fieldNames())
+            places = materialize(self._places(changed), "places")
+            parts["places"] = self.store.stage("places", places, version).count()
+            staged = stage_merge(self.store, version, source, places.where("moved"))
+            parts |= staged.parts
+            self.store.publish(version, parts, staged.last_ids)
+        else:
+            self.store.publish(version, parts)
+
+    def _places(self, changed: DataFrame) -> DataFrame:
+        """The coordinates of each city's latest reading so far; ``moved`` marks cities of this batch."""
+        order = ["timestamp_utc", *ORIGIN, "latitude", "longitude"]
+        seen = self.store.table("places", PLACES).select("ville", "pays", *order, F.lit(False).alias("moved"))
+        both = seen.unionByName(changed.select("ville", "pays", *order, F.lit(True).alias("moved")))
+        return both.groupBy("ville", "pays").agg(F.max(F.struct(*order)).alias("_l"), F.bool_or("moved").alias("moved")).select(
+            "ville", "pays", "_l.*", "moved")
 
 
 def start_refresh(spark: SparkSession, landing_dir: str, state_root: str, checkpoint_dir: str,
@@ -157,5 +138,5 @@ def start_refresh(spark: SparkSession, landing_dir: str, state_root: str, checkp
 
 def refreshed_star(spark: SparkSession, state_root: str) -> DataFrame:
     """The refreshed star joined into readings, as a load reports it."""
-    star = StarStore(spark, state_root).current()
+    star = MonthStore(spark, state_root).current()
     return S.star_readings(star.dim_ville, star.dim_temps, star.fact_aqi)

@@ -71,7 +71,7 @@ def test_refresh_equals_rules_after_stop_and_late_data(spark, data_dir, scratch)
     for k, r in expected.items():
         assert got[k].aqi == r["aqi"] and got[k].co == r["co"] and got[k].nh3 == r["nh3"], k
 
-    star = refresh.StarStore(spark, state_root).current()
+    star = refresh.MonthStore(spark, state_root).current()
     assert star.fact_aqi.count() == star.fact_aqi.select("ville_id", "temps_id").distinct().count()
     assert star.dim_ville.count() == star.dim_ville.select("nom", "pays").distinct().count()
 
@@ -82,11 +82,12 @@ def test_replayed_batch_is_skipped(spark, data_dir, scratch):
     state.seed(empty_star(spark))
     state.fold(raw, 0)
     n = state.store.current().fact_aqi.count()
-    version = state.store.current_version()
+    parts = state.store.parts()
     state.fold(raw, 0)
-    assert state.store.current_version() == version
+    assert state.store.parts() == parts
     state.fold(raw, 1)
     assert state.store.current().fact_aqi.count() == n
+    assert all(state.store.parts()[p] == at for p, at in parts.items())  # copies seen before change no part
 
 
 def test_new_checkpoint_on_existing_state_loads_new_documents(spark, data_dir, scratch):
