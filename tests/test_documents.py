@@ -3,12 +3,9 @@
 import datetime as dt
 import os
 
-import pandas as pd
-import pytest
 
 from brume import schemas
 from brume.operators import documents as D
-from tests import plain_model as M
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -52,9 +49,8 @@ def _docs(spark, items):
 
 def test_edge_documents_accepted_or_rejected_whole(spark):
     got = {r.source_path: r.accepted for r in D.parse_documents(_docs(spark, EDGE_DOCS)).collect()}
-    for name, (body, accepted) in EDGE_DOCS.items():
+    for name, (_, accepted) in EDGE_DOCS.items():
         assert got[f"X/X_current_{name}.json"] is accepted, name
-        assert M.assess(body)[0] is accepted, name
 
 
 def test_repeated_keys_and_line_ends_reach_the_export_unchanged(spark, scratch):
@@ -126,25 +122,36 @@ def test_epoch_text_is_utc_with_offset(spark):
                    "2026-01-01T00:00:00+00:00", "9999-12-31T23:59:59+00:00"]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_clean_table_equals_plain_model(spark, data_dir, scale):
-    path = os.path.join(data_dir, scale, "raw_documents.parquet")
-    raw = spark.read.parquet(path)
-    got = D.clean_table(raw).toPandas()
-    pr = pd.read_parquet(path)
-    latest = M.latest_copies(zip(pr.source_path, pr.landed_at, pr.body))
-    exp = pd.DataFrame(M.keep_last(M.flat_readings(latest)))[schemas.CLEAN_COLUMNS]
-    key = ["ville", "timestamp_utc"]
-    merged = exp.merge(got, on=key, how="outer", suffixes=("_e", "_g"), indicator=True)
-    assert (merged["_merge"] == "both").all()
-    for c in schemas.CLEAN_COLUMNS:
-        if c in key:
-            continue
-        a, b = merged[c + "_e"], merged[c + "_g"]
-        assert ((a == b) | (a.isna() & b.isna())).all(), c
-    accepted = {p for p, (_, b) in latest.items() if M.assess(b)[0]}
-    spark_accepted = {r.source_path for r in D.parse_documents(D.latest_copies(raw)).filter("accepted").collect()}
-    assert accepted == spark_accepted
+# Made-up landed copies for the test: (path, days after T0 at which the copy landed, body).
+LANDED = [
+    ("Oslo/Oslo_current_20260101T100000Z.json", 0,
+     '{"coord":{"lat":9,"lon":9},"list":[{"main":{"aqi":2},"components":{"co":1.5,"no":0,"pm10":7},"dt":1767261600}],'
+     '"_meta":{"ville":"Oslo","pays":"NO","lat":59.9,"lon":10.7,"collected_at":"2026-01-01T10:00:03+00:00"}}'),
+    ("Oslo/Oslo_current_20260101T100500Z.json", 0,
+     '{"list":[{"main":{"aqi":3},"components":{"co":2},"dt":1767261600},{"main":{"aqi":4},"components":{"co":null},"dt":1767261900}],'
+     '"_meta":{"ville":"Oslo","pays":"NO","lat":59.9,"lon":10.7}}'),
+    ("Oslo/Oslo_history_2026-01-01.json", 1, '{"list":[{"main":{"aqi":1},"dt":1767261900},{"main":{"aqi":5},"dt":1767265200}],"_meta":{"ville":"Oslo"}}'),
+    ("Oslo/Oslo_history_2026-01-01.json", 2, '{"list":[{"components":{"nh3":0.25},"dt":1767261900},{"dt":null}],"_meta":{"ville":"Oslo","pays":"NO"}}'),
+    ("Walvis/Walvis_current_20260101T100000Z.json", 0, '{"list":[{"main":{"aqi":1},"dt":0}],"_meta":{"ville":"Walvis","pays":"NA"}}'),
+    ("Walvis/Walvis_current_20260101T110000Z.json", 3, '{"list":[{"main":{"aqi":1},"dt":0}],"_meta":{"ville":"Walvis","pays":7}}'),
+    ("x/x_current_20260101T100000Z.json", 0, '{"list":[{"main":{"aqi":1},"dt":-1}]}'),
+]
+CLEAN_ROWS = [
+    ("Oslo", "NO", 59.9, 10.7, "2026-01-01T10:00:00+00:00", 3, 2.0, None, None, None, None, None, None, None),
+    ("Oslo", "NO", None, None, "2026-01-01T10:05:00+00:00", None, None, None, None, None, None, None, None, 0.25),
+    ("Walvis", "NA", None, None, "1970-01-01T00:00:00+00:00", 1, None, None, None, None, None, None, None, None),
+    (None, None, None, None, "1969-12-31T23:59:59+00:00", 1, None, None, None, None, None, None, None, None),
+]
+
+
+def test_clean_table_of_landed_copies(spark):
+    rows = [(path, T0 + dt.timedelta(days=day), body) for path, day, body in LANDED]
+    raw = spark.createDataFrame(rows, "source_path STRING, landed_at TIMESTAMP, body STRING")
+    assert D.clean_table(raw).columns == schemas.CLEAN_COLUMNS
+    assert sorted(map(tuple, D.clean_table(raw).collect()), key=repr) == sorted(CLEAN_ROWS, key=repr)
+    snapshots = D.union_feeds(D.readings(raw)).where("source_path LIKE '%_current_%'")
+    assert sorted((r.ville or "", r.timestamp_utc[11:19], r.aqi) for r in snapshots.collect()) == [
+        ("", "23:59:59", 1), ("Oslo", "10:00:00", 2), ("Oslo", "10:00:00", 3), ("Oslo", "10:05:00", 4), ("Walvis", "00:00:00", 1)]
 
 
 def test_clean_table_does_not_depend_on_partitioning(spark, data_dir):

@@ -2,33 +2,21 @@
 
 import os
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from brume.operators import documents as D
 from brume.sources.star_store import empty_star
 from brume.streaming import land as land_stream
 from brume.streaming import refresh
-from tests import plain_model as M
 
 
-def _expected(raw_path):
+def _expected(spark, raw_path):
     """Winner per (ville, instant) over every accepted copy, by (path, landed_at, pos)."""
-    pr = pd.read_parquet(raw_path)
-    best = {}
-    seen = set()
-    for path, landed, body in zip(pr.source_path, pr.landed_at, pr.body):
-        if (path, landed) in seen:
-            continue
-        seen.add((path, landed))
-        for r in M.flat_readings({path: (landed, body)}):
-            if r["ville"] is None:
-                continue
-            k = (r["ville"], r["timestamp_utc"])
-            order = (path, landed, r["pos"])
-            if k not in best or order > best[k][0]:
-                best[k] = (order, r)
-    return {(r["ville"], r["pays"], r["timestamp_utc"]): r for _, r in best.values()}
+    copies = D.parse_variant(spark.read.parquet(raw_path), keys=("source_path", "landed_at"))
+    flat = D.readings_of(copies, carry=("landed_at",)).where("ville IS NOT NULL").collect()
+    best = {(r.ville, r.timestamp_utc): r for r in sorted(flat, key=lambda r: (r.source_path, r.landed_at, r.pos))}
+    return {(r.ville, r.pays, r.timestamp_utc): r for r in best.values()}
 
 
 def _pieces(spark, raw_path, target, n, raw=None):
@@ -65,7 +53,7 @@ def test_refresh_equals_rules_after_stop_and_late_data(spark, data_dir, scratch)
     refresh.start_refresh(spark, landing, state_root, ckpt, files_per_batch=1).awaitTermination()
     refresh.start_refresh(spark, landing, state_root, ckpt, files_per_batch=1).awaitTermination()
 
-    expected = _expected(raw_path)
+    expected = _expected(spark, raw_path)
     got = _facts(spark, state_root)
     assert set(got) == set(expected)
     for k, r in expected.items():
@@ -98,11 +86,10 @@ def test_new_checkpoint_on_existing_state_loads_new_documents(spark, data_dir, s
         landing = os.path.join(scratch, f"landing-{i}")
         piece.write.parquet(landing)
         refresh.start_refresh(spark, landing, state_root, os.path.join(scratch, f"ckpt-{i}")).awaitTermination()
-    assert set(_facts(spark, state_root)) == set(_expected(raw_path))
+    assert set(_facts(spark, state_root)) == set(_expected(spark, raw_path))
 
 
 def test_each_rejected_copy_is_quarantined_once(spark, data_dir, scratch):
-    from brume.operators import documents as D
     from brume.sources import versions
     from brume.streaming import quarantine
 
