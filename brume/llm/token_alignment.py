@@ -24,6 +24,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -36,8 +38,8 @@ SPACE = "▁"
 #: Words remembered per worker before starting over; longer ones are aligned each time.
 REMEMBERED = 300_000
 REMEMBERED_LENGTH = 40
-#: Characters of text whose words are looked up together.
-PORTION = 1_000_000
+#: Characters of text in a block of documents, whose words and pairs are looked up together.
+PORTION = 4_000_000
 #: A single space between two words.
 _GAP = re.compile(r"(?<=\S) (?=\S)")
 #: What a token that reaches over such a gap holds.
@@ -170,12 +172,21 @@ def _portions(texts: list[str]) -> Iterator[slice]:
             start, size = end, 0
 
 
-_TOKENS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<int>"
+_COUNTS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
+_COUNT_NAMES = [field.split()[0] for field in _COUNTS.split(", ")]
+
+
+def _lists(ends: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
 
 def _token_rows(docs: DataFrame, byte_tokenizer: str, piece_model: bytes) -> DataFrame:
-    """Per document its counts, the digest of its groups, and its distinct linked pairs with how often they occur."""
-    nothing = (0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int32))
+    """Per document its counts and the digest of its groups, and which id pairs it links how often.
+
+    Documents are taken in blocks. One more row for each block lists its distinct ``pairs``, with
+    how often they occur in it; a document names them by their ``places`` in that list.
+    """
+    nothing = (0, 0, 0, 0, "", b"")
 
     def rows(texts: list[str]) -> Iterator[tuple]:
         for words in _aligner(byte_tokenizer, piece_model).words(texts):
@@ -183,24 +194,56 @@ def _token_rows(docs: DataFrame, byte_tokenizer: str, piece_model: bytes) -> Dat
                 yield nothing
                 continue
             n_a, n_b, n_groups, groups, links = zip(*words)
-            links = np.frombuffer(b"".join(links), np.int64)
-            pairs, times = np.unique(links, return_counts=True)
-            digest = sha256(";".join(groups).encode()).hexdigest()
-            yield sum(n_a), sum(n_b), sum(n_groups), len(links), digest, pairs, times.astype(np.int32)
+            links = b"".join(links)
+            yield sum(n_a), sum(n_b), sum(n_groups), len(links) // 8, sha256(";".join(groups).encode()).hexdigest(), links
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for part in _portions(texts):
-                *plain, pairs, times = zip(*rows(texts[part]))
-                ends = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
-                lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(c))) for c in (pairs, times)]
-                ids = batch.column(0)[part.start : part.stop]
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, plain), *lists], names=names)
+                *counts, links = zip(*rows(texts[part]))
+                pairs, place = np.unique(np.frombuffer(b"".join(links), np.int64), return_inverse=True)
+                of = np.repeat(np.arange(len(links)), counts[3])
+                cells, times = np.unique(of * len(pairs) + place, return_counts=True)
+                ends = np.searchsorted(cells, np.arange(len(links) + 1) * len(pairs))
+                places = cells % max(len(pairs), 1)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.full(len(links), block)), batch.column(0)[part.start : part.stop], *map(pa.array, counts),
+                        _lists(ends, places.astype(np.int32)), _lists(ends, times.astype(np.int32)),
+                        pa.nulls(len(links), pa.list_(pa.int64())),
+                    ],
+                    names=names,
+                )
+                totals = np.bincount(place, minlength=len(pairs)).astype(np.int32)
+                whole = [0, len(pairs)]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([block]), pa.nulls(1, batch.column(0).type), *(pa.nulls(1, pa.array(c).type) for c in counts),
+                        pa.nulls(1, pa.list_(pa.int32())), _lists(whole, totals), _lists(whole, pairs),
+                    ],
+                    names=names,
+                )
+                block += 1
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", *(field.split()[0] for field in _TOKENS.split(", "))]
-    return docs.select("doc_id", "text").mapInArrow(align, f"doc_id {kind}, {_TOKENS}")
+    schema = f"block long, doc_id {kind}, {_COUNTS}, places array<int>, times array<int>, pairs array<long>"
+    names = [field.split()[0] for field in schema.split(", ")]
+    return docs.select("doc_id", "text").mapInArrow(align, schema)
+
+
+def _score(docs: pa.Table, counts: pa.Table) -> pa.Table:
+    """The documents of one block with the corpus-wide counts of their pairs added up."""
+    order = np.argsort(counts["place"].to_numpy())
+    count, best = (counts[c].to_numpy()[order] for c in ("count", "best"))
+    places, times = (docs[c].combine_chunks() for c in ("places", "times"))
+    ends = np.r_[0, np.cumsum(pc.list_value_length(places).to_numpy())]
+    places, times = (lists.flatten().to_numpy().astype(np.int64) for lists in (places, times))
+    for name, value in (("n_best", times * best[places]), ("count_sum", times * count[places])):
+        sums = np.r_[0, np.cumsum(value)].astype(np.int64)[ends]
+        docs = docs.append_column(name, pa.array(np.diff(sums)))
+    return docs.select(["doc_id", *_COUNT_NAMES[:-1], "n_best", "count_sum", "groups_sha256"])
 
 
 def align_tokens(docs: DataFrame, byte_tokenizer_path: str, piece_model_path: str) -> DataFrame:
@@ -221,17 +264,14 @@ def align_tokens(docs: DataFrame, byte_tokenizer_path: str, piece_model_path: st
         byte_tokenizer = file.read()
     with open(piece_model_path, "rb") as file:
         piece_model = file.read()
-    tokens = materialize(
-        _token_rows(docs, byte_tokenizer, piece_model).withColumn("row", F.monotonically_increasing_id()), "tokens"
-    )
-    links = tokens.select("row", F.inline(F.arrays_zip(F.col("pairs").alias("pair"), F.col("times").alias("times"))))
-    counted = links.groupBy("pair").agg(F.sum("times").alias("count"))
+    tokens = materialize(_token_rows(docs, byte_tokenizer, piece_model), "tokens")
+    listed = tokens.where("pairs IS NOT NULL").select("block", F.posexplode(F.arrays_zip("pairs", "times")).alias("place", "of"))
+    listed = listed.select("block", "place", F.col("of.pairs").alias("pair"), F.col("of.times").alias("times"))
+    counted = listed.groupBy("pair").agg(F.sum("times").alias("count"))
     highest = F.max("count").over(Window.partitionBy((F.col("pair") % _SIDE)))
-    counts = materialize(counted.withColumn("best", F.col("count") == highest), "pair-counts")
-    scores = links.join(counts, "pair").groupBy("row").agg(
-        F.sum(F.col("times") * F.col("count")).alias("count_sum"), F.sum(F.when(F.col("best"), F.col("times"))).alias("n_best")
-    )
-    found = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_best", "count_sum")]
-    return tokens.join(scores, "row", "left").select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", *found, "groups_sha256"
+    counts = materialize(counted.withColumn("best", (F.col("count") == highest).cast("long")), "pair-counts")
+    found = listed.join(counts, "pair").select(F.col("block").alias("in_block"), "place", "count", "best")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return tokens.where("pairs IS NULL").drop("pairs").groupBy("block").cogroup(found.groupBy("in_block")).applyInArrow(
+        _score, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
     )
