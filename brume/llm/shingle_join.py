@@ -26,6 +26,7 @@ from pyspark.sql.window import Window
 from brume.llm.blocks import blocks, comparison_blocks
 from brume.llm.components import connected_components
 from brume.llm.shingles import Shingler, Signatures, mix
+from brume.llm.sieve import sieve
 from brume.llm.staging import materialize
 
 WORDS = 5
@@ -162,7 +163,7 @@ def join_similar_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCE
                 pa.schema([("family", pa.int64()), ("sizes", pa.int64()), ("doc_id", pa.int64()), ("size", pa.int64()), ("items", pa.binary())]),
             )
 
-    members = texts.join(families, "doc_id").select("doc_id", "family", "text")
+    members = sieve(texts, families, "doc_id").join(families, "doc_id").select("doc_id", "family", "text")
     sets = materialize(
         members.mapInArrow(reduce, "family long, sizes long, doc_id long, size long, items binary"), "family-sets"
     )
