@@ -7,7 +7,8 @@ reads it, so a lost executor costs one stage's work at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brume.llm.exact_dedup import group_equal_texts
 from brume.llm.mixing import take_mix
@@ -46,9 +47,23 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return take_mix(docs)
 
 
+def _stored_place() -> Column:
+    """A number that sorts rows as they were written: by task, by the task's files, and by row."""
+    task, file = (
+        F.coalesce(F.regexp_extract("_metadata.file_name", pattern, 1).try_cast("long"), F.lit(0))
+        for pattern in (r"^part-(\d+)", r"-c(\d+)\.")
+    )
+    return F.shiftleft(task, 44) + F.shiftleft(file, 32) + F.col("_metadata.row_index")
+
+
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The piece ids of each document."""
-    return encode_texts(docs, default_model())
+    """The piece ids of each document; ``place`` sorts them in the order in which ``docs`` were stored.
+
+    Reading a table doesn't keep that order, which is the one to train in. Null and empty texts
+    have no ids, and a repeated row is encoded each time.
+    """
+    keyed = docs.select(F.struct("doc_id", _stored_place().alias("place")).alias("key"), "text")
+    return encode_texts(keyed, default_model(), "key").select("key.*", "piece_ids", "n_pieces", "exact")
 
 
 STAGES = [
