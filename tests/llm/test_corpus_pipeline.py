@@ -1,6 +1,7 @@
 import sentencepiece
 
 import corpus_pipeline
+from brume.llm.mixing import take_mix
 from brume.llm.pieces import default_model
 
 
@@ -23,6 +24,14 @@ def test_stages_in_turn(spark, data_dir):
     assert all(r["piece_ids"] == library.encode(texts[r["doc_id"]]) for r in encoded)
 
 
+def test_places_keep_the_order_of_the_mix(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    served = [r["doc_id"] for r in take_mix(docs).select("doc_id").collect()]
+    stored = corpus_pipeline.materialize(take_mix(docs), "mix")
+    encoded = corpus_pipeline.encode(spark, stored, data_dir).orderBy("place").collect()
+    assert [r["doc_id"] for r in encoded] == served and len({r["place"] for r in encoded}) == len(served)
+
+
 def test_odd_documents(spark, tmp_path):
     """Nulls in every column, repeated rows, an extra column and an empty table."""
     schema = "doc_id long, text string, lang string, source string, n_chars long, score double"
