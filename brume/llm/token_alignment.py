@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -111,49 +112,28 @@ class Aligner:
                     ends[i] = (ends[i - 1] if i else 0) + 1
         return ends
 
-    def _spelled(self, word: str, a: list[int], b: list[int]) -> bool:
+    def _align(self, word: str, a: list[int], a_spans: list, b: list[int], b_spans: list) -> Aligned | None:
+        """None when the tokens of either side don't spell the word."""
         text = b" " + word.encode()
-        return b"".join([self.a_bytes[t] for t in a]) == text == b"".join([self.b_bytes[t] for t in b])
-
-    def _align(self, words: list[str]) -> dict[str, Aligned | None]:
-        """Words with their alignments; None when the tokens of either side don't spell the word.
-
-        The words are laid end to end, so that tokens meet by comparing sorted byte ends.
-        """
-        spelled = self.a.encode_batch([" " + w for w in words], add_special_tokens=False)
-        pieced = self.b.encode(words, return_type="offset_mapping", return_bytes=True, num_threads=1)
-        found = dict.fromkeys(words)
-        read = [(w, x.ids, x.offsets, y["ids"], y["offsets"]) for w, x, y in zip(words, spelled, pieced)]
-        read = [r for r in read if self._spelled(r[0], r[1], r[3])]
-        if not read:
-            return found
-        names, a, a_spans, b, b_spans = zip(*read)
-        a_ends = [self._a_ends(" " + w, ids, spans) for w, ids, spans in zip(names, a, a_spans)]
-        stops = np.cumsum([ends[-1] for ends in a_ends])
-
-        def laid(ids: tuple, ends: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            """Tokens per word, all tokens, and their byte ends."""
-            sizes = np.array([len(i) for i in ids])
-            flat, local = (np.fromiter(chain.from_iterable(x), np.int64, sizes.sum()) for x in (ids, ends))
-            return sizes, flat, local + np.repeat(np.r_[0, stops[:-1]], sizes)
-
-        n_a, a, a_ends = laid(a, a_ends)
-        n_b, b, b_ends = laid(b, [self._b_ends(ids, spans) for ids, spans in zip(b, b_spans)])
-        # Each end of a token is the last byte that one pair of tokens shares.
-        ends, cuts = np.union1d(a_ends, b_ends), np.intersect1d(a_ends, b_ends)
-        links = (a[np.searchsorted(a_ends, ends)] * _SIDE + b[np.searchsorted(b_ends, ends)]).tobytes()
-        link_stops = (8 * np.searchsorted(ends, stops, side="right")).tolist()
-        n_groups = np.diff(np.searchsorted(cuts, stops, side="right"), prepend=0)
-        # Groups as text: tokens in order of group and side, each with the sign that follows it.
-        side = np.r_[2 * np.searchsorted(cuts, a_ends), 2 * np.searchsorted(cuts, b_ends) + 1]
-        order = np.argsort(side, kind="stable")
-        step = np.diff(side[order], append=0)
-        signs = np.where(step == 0, ",", np.where(side[order] % 2 == 0, "|", ";"))
-        signs[np.cumsum(n_a + n_b) - 1] = "\n"
-        groups = "".join(chain.from_iterable(zip(map(str, np.r_[a, b][order].tolist()), signs.tolist()))).split("\n")
-        links = [links[start:stop] for start, stop in zip([0, *link_stops], link_stops)]
-        found.update(zip(names, map(Aligned, n_a.tolist(), n_b.tolist(), n_groups.tolist(), groups, links)))
-        return found
+        if b"".join([self.a_bytes[t] for t in a]) != text or b"".join([self.b_bytes[t] for t in b]) != text:
+            return None
+        a_ends, b_ends = self._a_ends(" " + word, a, a_spans), self._b_ends(b, b_spans)
+        i = j = n_groups = 0
+        links, left, right, groups = array("q"), str(a[0]), str(b[0]), ""
+        while True:
+            links.append(a[i] * _SIDE + b[j])
+            ahead = a_ends[i] - b_ends[j]
+            i, j = i + (ahead <= 0), j + (ahead >= 0)
+            if ahead < 0:
+                left = f"{left},{a[i]}"
+            elif ahead > 0:
+                right = f"{right},{b[j]}"
+            else:
+                groups = f"{groups};{left}|{right}" if n_groups else f"{left}|{right}"
+                n_groups += 1
+                if i == len(a):
+                    return Aligned(len(a), len(b), n_groups, groups, links.tobytes())
+                left, right = str(a[i]), str(b[j])
 
     def words(self, texts: list[str]) -> list[list[Aligned | None]]:
         """The alignments of texts, word by word. New words of all texts are tokenized together."""
@@ -163,7 +143,9 @@ class Aligner:
         parts = [self.split(t) if t else [] for t in texts]
         new = [w for w in dict.fromkeys(chain.from_iterable(parts)) if w not in known]
         if new:
-            known.update(self._align(new))
+            spelled = self.a.encode_batch([" " + w for w in new], add_special_tokens=False)
+            pieced = self.b.encode(new, return_type="offset_mapping", return_bytes=True, num_threads=1)
+            known.update((w, self._align(w, a.ids, a.offsets, b["ids"], b["offsets"])) for w, a, b in zip(new, spelled, pieced))
         found = [[known[w] for w in words] for words in parts]
         for word in new:
             if len(word) > REMEMBERED_LENGTH:
