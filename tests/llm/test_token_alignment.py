@@ -6,7 +6,7 @@ from itertools import accumulate
 import sentencepiece
 from tokenizers import Tokenizer, pre_tokenizers
 
-from brume.llm.token_alignment import align_tokens, default_models
+from brume.llm.token_alignment import Aligner, align_tokens, default_models
 
 TEXTS = [
     None, "", " ", "plain words, don't  stop.", "é€ 🙂漢 a b\tc\r\n\n d", "<|endoftext|> </s><s> <0x41>", "a▁b", "x" * 3000,
@@ -77,6 +77,21 @@ def test_repeated_and_null_ids_count_each_for_themselves(spark):
     assert sorted(tuple(r[c] for c in COLUMNS) for r in found) == sorted(want)
 
 
+def test_new_words_are_aligned_together():
+    tokenizer, pieces = default_models()
+    with open(tokenizer, encoding="utf-8") as a, open(pieces, "rb") as b:
+        aligner = Aligner(a.read(), b.read())
+    alone = []
+    align = aligner._align
+    aligner._align = lambda word, *tokens: alone.append(word) or align(word, *tokens)
+    # Made-up words in several scripts; one holds a mark that the model reads as a space.
+    words = [f"{w}{i}" for i in range(100) for w in ("naïve", "漢字", "🙂x", "it's,", "a\tb")]
+    together = aligner.words([" ".join([*words, "a▁b"])])[0]
+    assert alone == ["a▁b"] and together[-1] is None
+    aligner.known.clear()
+    assert [aligner.words([w])[0][0] for w in words] == together[:-1] and len(alone) == len(words) + 1
+
+
 def test_whole_table(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     rows = sorted(map(tuple, docs.select("doc_id", "text").collect()))
