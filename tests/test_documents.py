@@ -3,8 +3,10 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
 
 from brume import schemas
+from brume.functions.json_rules import _judged_entries, typed_entries
 from brume.operators import documents as D
 
 T0 = dt.datetime(2026, 1, 1)
@@ -234,3 +236,18 @@ def test_one_pass_outcomes_equal_separate_results(spark, data_dir):
     flat = out.filter("reason IS NULL").select(*D.FLAT_COLUMNS)
     assert sorted(map(tuple, rejects.collect())) == sorted(map(tuple, D.rejects_of(parsed).collect()))
     assert sorted(map(tuple, flat.collect()), key=repr) == sorted(map(tuple, D.readings_of(parsed).collect()), key=repr)
+
+
+def test_sound_lists_are_typed_like_single_entries(spark):
+    # Made-up entries for the test, many of them mistyped on purpose.
+    fine = '{"dt":7,"main":{"aqi":2},"components":{"co":1,"no":2.5,"o3":1e3}}'
+    odd = [
+        "", "null", "3", '{"main":{"aqi":2}}', '{"dt":8}', '{"dt":7.0}', '{"dt":9,"main":null}', '{"dt":9,"components":4}',
+        '{"dt":9,"main":{"aqi":"2"}}', '{"dt":9,"main":{"aqi":3000000000}}', '{"dt":9,"components":{"co":"1"}}', '{"dt":9,"components":{"co":null}}',
+        '{"dt":9,"components":{"new":1}}', '{"main":{"aqi":"x"}}', fine.replace("2.5", "-0.00"), fine.replace(":7", ":999999999999"),
+    ]
+    lists = [f"[{fine}]", *(f"[{fine},{o}]" if o else "[]" for o in odd), "null", "{}"]
+    docs = spark.createDataFrame([(f'{{"list":{x}}}',) for x in lists], "body string").withColumn("doc", F.parse_json("body"))
+    docs = docs.select("body", F.variant_get("doc", "$.list", "variant").alias("lst"), F.try_variant_get("doc", "$.list", "array<variant>").alias("entries"))
+    for row in docs.select("body", typed_entries().alias("typed"), _judged_entries("entries").alias("judged")).collect():
+        assert row["typed"] == row["judged"], row["body"]
