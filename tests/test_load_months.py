@@ -5,6 +5,8 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from brume import schemas
 from brume.operators import audit
 from brume.operators import star as S
@@ -70,3 +72,21 @@ def test_audit_of_changes_finds_what_the_full_audit_finds(spark):
     assert found == _rows(audit.violation_rows(after)) and len(found) == 8
     with pytest.raises(audit.ConstraintViolation):
         audit.assert_changes_valid(changed, after)
+
+
+def test_audit_of_changes_spreads_its_keys_over_tasks(spark, scratch):
+    villes = spark.createDataFrame([(1, "A", "FR", 0.0, 0.0)], schemas.DIM_VILLE)
+    temps = spark.createDataFrame([], schemas.DIM_TEMPS)
+    twice = spark.range(200_000).selectExpr("id AS fact_id", "1L AS ville_id", "id DIV 2 AS temps_id")
+    twice.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.FACT_AQI.fields[3:]]).write.parquet(f"{scratch}/facts")
+    facts = spark.read.schema(schemas.FACT_AQI).parquet(f"{scratch}/facts")
+    changed = {"dim_ville": villes.limit(0), "dim_temps": temps, "fact_aqi": facts}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables too large to broadcast
+    try:
+        found = audit.violations_of_changes(changed, {"dim_ville": villes, "dim_temps": temps, "fact_aqi": facts})
+        tasks = found.where("rule = 'unique:ville_id,temps_id'").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sum(r["count"] for r in tasks) == 200_000
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
