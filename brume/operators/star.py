@@ -153,7 +153,9 @@ def insert_new_times(target: DataFrame, instants: DataFrame, last_id: int | None
     New ids follow ``last_id``, or the target's greatest id when it isn't given.
     """
     src_keys = instants.select("timestamp_utc").filter(F.col("timestamp_utc").isNotNull()).distinct()
-    t = target.alias("t")
+    # Instants compress to a few bytes, and tasks sized by bytes would hold millions of them in memory.
+    tasks = int(target.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    t = target.repartition(tasks, "timestamp_utc").alias("t")
     s = src_keys.withColumn("_src", F.lit(True)).alias("s")
     joined = t.join(s, F.col("t.timestamp_utc") == F.col("s.timestamp_utc"), "full")
     src = F.col("s._src").isNotNull()

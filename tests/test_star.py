@@ -87,6 +87,15 @@ def test_rank_rows_consecutive_in_order(spark):
     assert all(r.r == r.k + 101 for r in ranked)
 
 
+def test_new_instants_are_spread_over_tasks(spark):
+    instants = spark.range(100_000).select(F.timestamp_seconds("id").alias("timestamp_utc"))
+    target = S.time_attributes(instants.where("unix_seconds(timestamp_utc) % 2 = 0")).selectExpr("unix_seconds(timestamp_utc) AS temps_id", "*")
+    new = S.insert_new_times(target, instants).new_keys
+    tasks = new.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 50_000
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_load_of_export_equals_counts_and_law(spark, data_dir, scratch):
     from brume.sources import clean_export
 
